@@ -61,10 +61,10 @@ def _read_fields(records: DataFrame) -> DataFrame:
     p_double = F.when(p_number, F.try_variant_get(v, "$.price", "double"))
     p_exact = F.when(p_number, F.try_variant_get(v, "$.price", "decimal(38,18)"))
     cols += [
-        (p_number | p_nan_text).alias("_price_present"),
-        (p_nan_text | F.isnan(p_double) | (F.abs(p_double) == float("inf"))
-         | (p_number & p_exact.isNull())
-         | (F.abs(round_cents(p_exact)) >= F.lit(C.PRICE_LIMIT))).alias("_price_bad"),
+        F.coalesce(p_number | p_nan_text, F.lit(False)).alias("_price_present"),
+        F.coalesce(p_nan_text | F.isnan(p_double) | (F.abs(p_double) == float("inf"))
+                   | (p_number & p_exact.isNull())
+                   | (F.abs(round_cents(p_exact)) >= F.lit(C.PRICE_LIMIT)), F.lit(False)).alias("_price_bad"),
         p_exact.alias("_price_exact"),
     ]
 
