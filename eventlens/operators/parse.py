@@ -77,7 +77,11 @@ def _read_fields(records: DataFrame) -> DataFrame:
     from_secs = F.when(F.abs(secs) <= F.lit(_MAX_EPOCH_SECONDS), F.timestamp_seconds(secs))
     cols.append(F.when(tk == "STRING", from_text)
                 .when(tk.isin(*_INTEGER_KINDS), from_secs).alias("event_time"))
-    return df.select("*", *cols).drop("_v")
+    # The typed fields come out of a generator: a filter on anything derived
+    # from them (such as validity) cannot be pushed below it, so the JSON is
+    # parsed once per message instead of once per referencing expression.
+    keep = [c for c in records.columns]
+    return df.select(*keep, F.inline(F.array(F.struct(*cols))))
 
 
 def _errors(df: DataFrame) -> Column:
@@ -99,8 +103,13 @@ def _errors(df: DataFrame) -> Column:
 
 
 def distinct_messages(records: DataFrame) -> DataFrame:
-    """One row per message (topic, partition, offset); re-read copies are identical."""
-    return records.dropDuplicates(["topic", "partition", "offset"])
+    """One row per message (topic, partition, offset).
+
+    Copies of a message (the same topic, partition and offset read twice) are
+    identical rows, so a hash-based distinct over the record columns removes
+    them with a map-side partial step.
+    """
+    return records.select("topic", "partition", "offset", "timestamp", "value").distinct()
 
 
 def check_records(records: DataFrame) -> DataFrame:
