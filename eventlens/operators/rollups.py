@@ -21,6 +21,11 @@ def purchases(events: DataFrame, types=C.PURCHASE_TYPES) -> DataFrame:
     return events.filter(F.col("event_type").isin(*types))
 
 
+def _window(events: DataFrame, window: str):
+    """The tumbling window struct; a precomputed ``window`` column (streaming) is used as is."""
+    return F.col("window") if "window" in events.columns else F.window("event_time", window)
+
+
 def _flatten(grouped: DataFrame, *cols: str) -> DataFrame:
     return grouped.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *cols)
 
@@ -31,7 +36,7 @@ def sales_by(events: DataFrame, dim: str, window: str = C.WINDOW) -> DataFrame:
     avg_order_value is total_revenue / order_count rounded half-up to cents.
     """
     g = (purchases(events)
-         .groupBy(F.window("event_time", window).alias("w"), F.col(dim))
+         .groupBy(_window(events, window).alias("w"), F.col(dim))
          .agg(F.sum(revenue(F.col("price"), F.col("quantity"))).alias("total"),
               F.count(F.lit(1)).alias("order_count")))
     return _flatten(g, dim,
@@ -58,14 +63,14 @@ def device_stats(events: DataFrame, window: str = C.WINDOW, exact: bool = False)
     """
     sessions = (F.count_distinct("session_id") if exact
                 else F.approx_count_distinct("session_id"))
-    g = (events.groupBy(F.window("event_time", window).alias("w"), F.col("device"))
+    g = (events.groupBy(_window(events, window).alias("w"), F.col("device"))
          .agg(F.count(F.lit(1)).alias("event_count"), sessions.alias("unique_sessions")))
     return _flatten(g, "device", "event_count", F.col("unique_sessions").cast("long").alias("unique_sessions"))
 
 
 def event_type_counts(events: DataFrame, window: str = C.WINDOW) -> DataFrame:
     """All events per window and event type: event_count."""
-    g = (events.groupBy(F.window("event_time", window).alias("w"), F.col("event_type"))
+    g = (events.groupBy(_window(events, window).alias("w"), F.col("event_type"))
          .agg(F.count(F.lit(1)).alias("event_count")))
     return _flatten(g, "event_type", "event_count")
 
