@@ -7,7 +7,6 @@ regenerated alone. Event times advance at a fixed rate from the start.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
