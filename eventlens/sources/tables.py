@@ -29,9 +29,19 @@ def _fs_status(spark: SparkSession, path: str):
 
 
 def is_partitioned(spark: SparkSession, path: str) -> bool:
-    """True when the table is a directory laid out by eventlens (date partitions)."""
+    """True when the table is laid out by eventlens: a folder of ``date=`` partitions.
+
+    A folder with no data files at all (a table emptied by retention) counts
+    too, so that it still reads with its schema; a folder of plain Parquet
+    files does not.
+    """
     fs, p = _fs_status(spark, path)
-    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+    if not (fs.exists(p) and fs.getFileStatus(p).isDirectory()):
+        return False
+    names = [st.getPath().getName() for st in fs.listStatus(p)]
+    if any(n.startswith(DATE_PARTITION + "=") for n in names):
+        return True
+    return not any(n.endswith(".parquet") for n in names)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
