@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens import config as C
-from eventlens.functions.timecols import between, floor_to, instant, seconds_between
+from eventlens.functions.timecols import between, floor_to, instant
 from eventlens.operators import alerts as A
+from eventlens.operators.counters import counter_rate, increases
 from eventlens.operators.sequence import page_of, previous_row
 from eventlens.sources.tables import read_table
 
@@ -36,12 +37,6 @@ def counter_samples(spark: SparkSession, root: str) -> DataFrame:
     return c.groupBy(*SERIES, "ts").agg(F.max("value").alias("value"))
 
 
-def _increase(value: str = "value", prev: str = "prev_value"):
-    """Counter increase from the previous sample: the difference, or the new value after a reset."""
-    v, p = F.col(value), F.col(prev)
-    return F.when(p.isNull(), F.lit(0.0)).when(v >= p, v - p).otherwise(v)
-
-
 def counter_resets(spark: SparkSession, root: str) -> DataFrame:
     """Per counter series over the whole table: samples, restarts (a drop in value), first and last ts."""
     s = counter_samples(spark, root).withColumn("_page", page_of(F.col("ts"), 86400))
@@ -53,11 +48,12 @@ def counter_resets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_requests_by_handler(spark: SparkSession, root: str) -> DataFrame:
-    """Requests per UTC day and handler from the counters, corrected for resets; 4xx part separately."""
-    s = counter_samples(spark, root).withColumn("day", F.to_date("ts"))
-    w = Window.partitionBy(*SERIES, "day").orderBy("ts")
-    s = s.withColumn("prev_value", F.lag("value").over(w)).withColumn("inc", _increase())
-    return (s.groupBy("day", "handler")
+    """Requests per UTC day and handler from the counters, corrected for resets; 4xx part separately.
+
+    Increases between the last sample of one day and the first of the next count in neither day.
+    """
+    s = increases(counter_samples(spark, root), SERIES, F.to_date("ts"))
+    return (s.groupBy(F.col("block").alias("day"), "handler")
             .agg(F.sum("inc").alias("requests"),
                  F.coalesce(F.sum(F.when(F.col("status") == "4xx", F.col("inc"))), F.lit(0.0)).alias("client_errors")))
 
@@ -65,19 +61,11 @@ def daily_requests_by_handler(spark: SparkSession, root: str) -> DataFrame:
 def request_rate_by_handler(spark: SparkSession, root: str, window_seconds: int = 300) -> DataFrame:
     """Per-second request rate per handler in epoch-aligned windows, counting counter resets.
 
-    Per series and window: increase over consecutive samples divided by the
-    seconds between its first and last sample (no extrapolation); fewer than
-    two samples give no rate. Rates of a handler's series are summed.
+    Per series and window: reset-corrected increase over the seconds between
+    its first and last sample (no extrapolation); fewer than two samples give
+    no rate. Rates of a handler's series are summed.
     """
-    s = counter_samples(spark, root).withColumn("window_start", floor_to(F.col("ts"), window_seconds))
-    w = Window.partitionBy(*SERIES, "window_start").orderBy("ts")
-    s = s.withColumn("prev_value", F.lag("value").over(w)).withColumn("inc", _increase())
-    per_series = (s.groupBy(*SERIES, "window_start")
-                  .agg(F.sum("inc").alias("increase"), F.count(F.lit(1)).alias("n"),
-                       F.min("ts").alias("t0"), F.max("ts").alias("t1")))
-    rate = F.when(F.col("n") >= 2, F.col("increase") / seconds_between(F.col("t1"), F.col("t0")))
-    return (per_series.withColumn("rate", rate).filter(F.col("rate").isNotNull())
-            .groupBy("window_start", "handler").agg(F.sum("rate").alias("rate")))
+    return counter_rate(counter_samples(spark, root), SERIES, ["handler"], window_seconds)
 
 
 def _up(spark, root) -> DataFrame:
