@@ -20,6 +20,24 @@ def page_of(ts: Column, seconds: int) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(seconds * 1_000_000)).cast("long")
 
 
+def quantile_pages(df: DataFrame, key: Column, pages: int, page_col: str = "_page",
+                   accuracy: int = 10000) -> DataFrame:
+    """Split rows into about ``pages`` ordered pages of similar size by quantiles of a numeric key.
+
+    Boundaries come from ``percentile_approx`` (one small list on the driver),
+    so pages stay balanced even when one time bucket holds a large share of
+    the rows, and the page of a row is a deterministic function of its key:
+    rows with equal keys share a page and recomputation gives the same pages.
+    """
+    probs = [i / pages for i in range(1, pages)]
+    bounds = df.select(F.percentile_approx(key, probs, accuracy)).first()[0] if probs else None
+    bounds = sorted(set(b for b in (bounds or []) if b is not None))
+    if not bounds:
+        return df.withColumn(page_col, F.lit(0).cast("long"))
+    edges = F.array(*[F.lit(b) for b in bounds])
+    return df.withColumn(page_col, F.size(F.filter(edges, lambda b: b <= key)).cast("long"))
+
+
 def previous_row(df: DataFrame, order_cols: Sequence[str], value_cols: Sequence[str], page_col: str,
                  partition_cols: Sequence[str] = (), prefix: str = "prev_") -> DataFrame:
     """Add prefix+col for each value column: its value on the previous row in order.

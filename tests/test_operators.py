@@ -83,3 +83,25 @@ def test_generator_ignores_partitioning_and_round_trips(spark):
     cols = ["event_id", "event_type", "customer_id", "session_id", "product_id", "category", "price",
             "quantity", "country", "device", "payment_method", "event_time"]
     assert sorted(parsed.select(*cols).collect()) == sorted(a.select(*cols).collect())
+
+
+def test_quantile_pages_split_a_hot_minute_and_keep_the_scan_exact(spark):
+    from eventlens.operators.sequence import quantile_pages
+
+    rnd = random.Random(11)
+    base = 1_800_000_000_000_000
+    keys = [base + rnd.randint(0, 86_400_000_000) for _ in range(600)]
+    keys += [base + 3_600_000_000 + rnd.randint(0, 59_999_999) for _ in range(300)]   # a third in one minute
+    rows = [(k, rnd.randint(0, 10_000)) for k in keys]
+    df = spark.createDataFrame(rows, "k long, v long")
+    paged = quantile_pages(df, F.col("k"), 8)
+    sizes = [r["count"] for r in paged.groupBy("_page").count().collect()]
+    assert len(sizes) >= 6 and max(sizes) < 3 * len(rows) / 8
+    by_key = {r.k: r._page for r in paged.collect()}
+    ordered = sorted(by_key)
+    assert all(by_key[a] <= by_key[b] for a, b in zip(ordered, ordered[1:]))
+    got = {r.k: r.m for r in running_max_before(paged, ["k"], F.col("v"), "_page", "m").collect()}
+    best = None
+    for k, v in sorted(rows):
+        assert got[k] == best
+        best = v if best is None else max(best, v)
