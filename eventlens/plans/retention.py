@@ -3,7 +3,8 @@
 One cutoff (as_of minus retention_days) applies to every table: log rows
 expire when event_time < cutoff, rollup rows when window_start < cutoff, so
 a window straddling the cutoff goes whole and a row exactly at the cutoff
-stays. Counts are taken before anything is deleted.
+stays. Counts are taken before anything is deleted, and deletion happens only
+through Spark's own overwrite of date partitions.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from eventlens import config as C
 from eventlens.functions.timecols import instant, ts_lit
-from eventlens.schema import DATE_PARTITION, STORED_TABLES, TABLE_TIME_COLUMN
+from eventlens.schema import DATE_PARTITION, STORED_TABLES, TABLE_SCHEMAS, TABLE_TIME_COLUMN
 from eventlens.sources.tables import is_partitioned, read_table, table_path
 
 
@@ -40,27 +41,17 @@ def retention_preview(spark: SparkSession, root: str, retention_days: int = C.RE
     return reduce(DataFrame.unionByName, parts)
 
 
-def _partition_dates(spark: SparkSession, path: str) -> dict:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = {}
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith(DATE_PARTITION + "="):
-            out[dt.date.fromisoformat(name.split("=", 1)[1])] = (fs, st.getPath())
-    return out
-
-
 def purge_expired(spark: SparkSession, root: str, retention_days: int = C.RETENTION_DAYS,
                   as_of=C.REPORT_AS_OF) -> DataFrame:
     """Delete expired rows from all five tables; returns (table_name, deleted_rows), zeros included.
 
-    Date partitions wholly before the cutoff are dropped; the partition of the
-    cutoff date is rewritten with its kept rows (dynamic partition overwrite,
-    checkpointed first); a partition left empty is dropped. An emptied table
-    is still readable. Running it again deletes nothing more. Tables must be
-    in the date-partitioned layout eventlens writes; one writer per table.
+    Counts are taken first. The partition of the cutoff date is rewritten with
+    its kept rows (checkpointed, then dynamic partition overwrite); each date
+    partition wholly before the cutoff is overwritten with an empty Parquet
+    file that keeps the schema, so an emptied table still reads. Only Spark
+    writes change the table. Running it again deletes nothing more. Tables
+    must be in the date-partitioned layout eventlens writes; one writer per
+    table at a time.
     """
     cutoff = cutoff_of(retention_days, as_of)
     counts = {r.table_name: r.expired_rows
@@ -71,22 +62,24 @@ def purge_expired(spark: SparkSession, root: str, retention_days: int = C.RETENT
         path = table_path(root, name)
         if not is_partitioned(spark, path):
             raise ValueError(f"{path} is not a date-partitioned table")
-        partitions = _partition_dates(spark, path)
+        t = F.col(TABLE_TIME_COLUMN[name])
+        table = read_table(spark, root, name)
+        empty = spark.createDataFrame([], TABLE_SCHEMAS[name])
         boundary = cutoff.date()
-        if boundary in partitions:
-            t = F.col(TABLE_TIME_COLUMN[name])
-            part = read_table(spark, root, name).filter(F.col(DATE_PARTITION) == F.lit(boundary))
-            if part.filter(t < ts_lit(cutoff)).limit(1).count():
-                kept = part.filter(t >= ts_lit(cutoff)).checkpoint(eager=True)
-                if kept.limit(1).count():
-                    (kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                     .partitionBy(DATE_PARTITION).parquet(path))
-                else:
-                    fs, p = partitions[boundary]
-                    fs.delete(p, True)
-        for day, (fs, p) in partitions.items():
-            if day < boundary:
-                fs.delete(p, True)
+        # One row per date at or before the cutoff date that still holds expired rows.
+        touched = (table.filter(F.col(DATE_PARTITION) <= F.lit(boundary))
+                   .groupBy(DATE_PARTITION)
+                   .agg(F.count(F.when(t < ts_lit(cutoff), 1)).alias("expired"),
+                        F.count(F.when(t >= ts_lit(cutoff), 1)).alias("kept"))
+                   .filter(F.col("expired") > 0).collect())
+        for r in touched:
+            day = r[DATE_PARTITION]
+            if r.kept:
+                kept = table.filter((F.col(DATE_PARTITION) == F.lit(day)) & (t >= ts_lit(cutoff)))
+                (kept.checkpoint(eager=True).write.mode("overwrite")
+                 .option("partitionOverwriteMode", "dynamic").partitionBy(DATE_PARTITION).parquet(path))
+            else:
+                empty.write.mode("overwrite").parquet(f"{path}/{DATE_PARTITION}={day.isoformat()}")
     rows = [(name, int(counts[name])) for name in STORED_TABLES]
     return spark.createDataFrame(rows, "table_name string, deleted_rows bigint")
 
