@@ -70,6 +70,40 @@ def log_rollup_reconciliation(spark: SparkSession, root: str, start=C.LOG_FROM,
             .select("window_start", "event_type", "stored_count", "log_count", diff.cast("long").alias("difference")))
 
 
+def category_window_mismatches(spark: SparkSession, root: str, start=C.LOG_FROM, end=C.LOG_AS_OF) -> DataFrame:
+    """Stored 1-minute category windows that a backfill from the log would add or change.
+
+    Keys (window_start, category) with window_start in [start, end). The log
+    side is the purchase rollup rebuilt from event_log; the stored side is
+    sales_by_category. issue is missing_in_rollup (only the log has it),
+    missing_in_log (only the rollup has it) or measures_differ (revenue or
+    orders differ). Both sides are folded by one grouped aggregation.
+    """
+    from eventlens.operators.rollups import sales_by_category
+
+    stored = between(read_table(spark, root, "sales_by_category"), "window_start", start, end).select(
+        "window_start", "category", F.lit(True).alias("is_stored"),
+        F.col("total_revenue").cast(S.MONEY), F.col("order_count").cast("long"))
+    log = between(read_table(spark, root, "event_log"), "event_time", start, end)
+    rebuilt = sales_by_category(log).select(
+        "window_start", "category", F.lit(False).alias("is_stored"),
+        F.col("total_revenue").cast(S.MONEY), F.col("order_count").cast("long"))
+    side = F.col("is_stored")
+    g = (stored.unionByName(rebuilt).groupBy("window_start", "category")
+         .agg(F.max(F.when(side, F.col("total_revenue"))).alias("stored_revenue"),
+              F.max(F.when(~side, F.col("total_revenue"))).alias("log_revenue"),
+              F.max(F.when(side, F.col("order_count"))).alias("stored_orders"),
+              F.max(F.when(~side, F.col("order_count"))).alias("log_orders"),
+              F.count(F.when(side, 1)).alias("n_stored"), F.count(F.when(~side, 1)).alias("n_log")))
+    issue = (F.when(F.col("n_stored") == 0, F.lit("missing_in_rollup"))
+             .when(F.col("n_log") == 0, F.lit("missing_in_log"))
+             .when((F.col("stored_revenue") != F.col("log_revenue"))
+                   | (F.col("stored_orders") != F.col("log_orders")), F.lit("measures_differ")))
+    return (g.withColumn("issue", issue).filter(F.col("issue").isNotNull())
+            .select("window_start", "category", "stored_revenue", "log_revenue", "stored_orders", "log_orders",
+                    "issue"))
+
+
 def _broken_rules(df: DataFrame, table: str) -> DataFrame:
     dim, domain = DOMAINS[table]
     length = F.unix_micros("window_end") - F.unix_micros("window_start")
@@ -147,3 +181,20 @@ def _integrity_sql(table: str) -> str:
 
 
 ROLLUP_INTEGRITY_CHECK_SQL = "\nUNION ALL\n".join(_integrity_sql(t) for t in S.ROLLUP_TABLES)
+CATEGORY_WINDOW_MISMATCHES_SQL = """
+WITH s AS (
+  SELECT window_start, category, total_revenue AS r, CAST(order_count AS BIGINT) AS o FROM sales_by_category
+  WHERE window_start >= TIMESTAMPTZ '2026-11-01 00:00:00+00' AND window_start < TIMESTAMPTZ '2026-12-01 00:00:00+00'),
+l AS (
+  SELECT to_timestamp((epoch_us(event_time) // 60000000) * 60) AS window_start, category,
+         CAST(SUM(price * quantity) AS DECIMAL(14,2)) AS r, CAST(COUNT(*) AS BIGINT) AS o
+  FROM event_log
+  WHERE event_type = 'purchase'
+    AND event_time >= TIMESTAMPTZ '2026-11-01 00:00:00+00' AND event_time < TIMESTAMPTZ '2026-12-01 00:00:00+00'
+  GROUP BY 1, 2)
+SELECT COALESCE(s.window_start, l.window_start) AS window_start, COALESCE(s.category, l.category) AS category,
+       s.r AS stored_revenue, l.r AS log_revenue, s.o AS stored_orders, l.o AS log_orders,
+       CASE WHEN s.window_start IS NULL THEN 'missing_in_rollup' WHEN l.window_start IS NULL THEN 'missing_in_log'
+            ELSE 'measures_differ' END AS issue
+FROM s FULL OUTER JOIN l ON s.window_start = l.window_start AND s.category = l.category
+WHERE s.window_start IS NULL OR l.window_start IS NULL OR s.r <> l.r OR s.o <> l.o"""

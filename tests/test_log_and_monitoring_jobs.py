@@ -15,6 +15,7 @@ CASES = [
     (checks.cross_rollup_totals_check, checks.CROSS_ROLLUP_TOTALS_CHECK_SQL, False),
     (checks.log_rollup_reconciliation, checks.LOG_ROLLUP_RECONCILIATION_SQL, False),
     (checks.rollup_integrity_check, checks.ROLLUP_INTEGRITY_CHECK_SQL, False),
+    (checks.category_window_mismatches, checks.CATEGORY_WINDOW_MISMATCHES_SQL, False),
     (monitoring.counter_resets, monitoring.COUNTER_RESETS_SQL, False),
     (monitoring.daily_requests_by_handler, monitoring.DAILY_REQUESTS_BY_HANDLER_SQL, False),
     (monitoring.request_rate_by_handler, monitoring.REQUEST_RATE_BY_HANDLER_SQL, False),
