@@ -46,16 +46,27 @@ def _is_number(kind: Column) -> Column:
 
 
 def _read_fields(records: DataFrame) -> DataFrame:
-    """Add typed payload columns (null when absent) and helper flags to records."""
+    """Add typed payload columns (null when absent) and helper flags to records.
+
+    Three steps: parse the JSON once into a VARIANT, take the JSON type of
+    each field once, then build the typed fields in a generator. A filter on
+    anything derived from the typed fields (such as validity) cannot be pushed
+    below the generator, so the JSON is never parsed again per expression.
+    """
+    keep = list(records.columns)
     v = F.col("_v")
-    df = records.withColumn("_v", F.try_parse_json(F.col("value").cast("string")))
+    kinds = records.withColumn("_v", F.try_parse_json(F.col("value").cast("string"))).select(
+        *keep, "_v", *[_kind(v, f).alias(f"_k_{f}") for f in S.PAYLOAD_FIELDS])
+
+    def kind(f: str) -> Column:
+        return F.col(f"_k_{f}")
+
     cols = []
     for f in S.STRING_FIELDS:
-        kind = _kind(v, f)
-        cols.append(F.when((kind == "STRING") | _is_number(kind),
-                           F.try_variant_get(v, _path(f), "string")).alias(f))
+        k = kind(f)
+        cols.append(F.when((k == "STRING") | _is_number(k), F.try_variant_get(v, _path(f), "string")).alias(f))
 
-    pk = _kind(v, "price")
+    pk = kind("price")
     p_number = _is_number(pk)
     p_nan_text = (pk == "STRING") & (F.try_variant_get(v, "$.price", "string") == "NaN")
     p_double = F.when(p_number, F.try_variant_get(v, "$.price", "double"))
@@ -68,20 +79,16 @@ def _read_fields(records: DataFrame) -> DataFrame:
         p_exact.alias("_price_exact"),
     ]
 
-    qk = _kind(v, "quantity")
+    qk = kind("quantity")
     cols.append(F.when(qk.isin(*_INTEGER_KINDS), F.try_variant_get(v, "$.quantity", "int")).alias("quantity"))
 
-    tk = _kind(v, "timestamp")
+    tk = kind("timestamp")
     secs = F.try_variant_get(v, "$.timestamp", "bigint")
     from_text = F.try_variant_get(v, "$.timestamp", "string").try_cast("timestamp")
     from_secs = F.when(F.abs(secs) <= F.lit(_MAX_EPOCH_SECONDS), F.timestamp_seconds(secs))
     cols.append(F.when(tk == "STRING", from_text)
                 .when(tk.isin(*_INTEGER_KINDS), from_secs).alias("event_time"))
-    # The typed fields come out of a generator: a filter on anything derived
-    # from them (such as validity) cannot be pushed below it, so the JSON is
-    # parsed once per message instead of once per referencing expression.
-    keep = [c for c in records.columns]
-    return df.select(*keep, F.inline(F.array(F.struct(*cols))))
+    return kinds.select(*keep, F.inline(F.array(F.struct(*cols))))
 
 
 def _errors(df: DataFrame) -> Column:
