@@ -21,16 +21,21 @@ def page_of(ts: Column, seconds: int) -> Column:
 
 
 def quantile_pages(df: DataFrame, key: Column, pages: int, page_col: str = "_page",
-                   accuracy: int = 10000) -> DataFrame:
+                   accuracy: int = 10000, bounds_from: Column | None = None,
+                   source: DataFrame | None = None) -> DataFrame:
     """Split rows into about ``pages`` ordered pages of similar size by quantiles of a numeric key.
 
     Boundaries come from ``percentile_approx`` (one small list on the driver),
     so pages stay balanced even when one time bucket holds a large share of
     the rows, and the page of a row is a deterministic function of its key:
     rows with equal keys share a page and recomputation gives the same pages.
+    The boundaries may be taken from a cheaper ``source`` frame holding the
+    same key values (``bounds_from`` over ``source``), such as the raw input
+    before an expensive parse.
     """
     probs = [i / pages for i in range(1, pages)]
-    bounds = df.select(F.percentile_approx(key, probs, accuracy)).first()[0] if probs else None
+    src, col = (source, bounds_from) if source is not None else (df, key)
+    bounds = src.select(F.percentile_approx(col, probs, accuracy)).first()[0] if probs else None
     bounds = sorted(set(b for b in (bounds or []) if b is not None))
     if not bounds:
         return df.withColumn(page_col, F.lit(0).cast("long"))
