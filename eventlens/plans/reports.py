@@ -8,13 +8,15 @@ Ties in orderings are broken by the dimension, ascending.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens import config as C
 from eventlens import schema as S
 from eventlens.functions.money import average_cents
-from eventlens.functions.timecols import check_range, floor_to, trailing
+from eventlens.functions.timecols import check_range, floor_to, instant, seconds_between, trailing, ts_lit
 from eventlens.sources.tables import read_table
 
 
@@ -195,6 +197,27 @@ def daily_revenue_from_rollups(spark: SparkSession, root: str) -> DataFrame:
                     "windows")
 
 
+def rollup_freshness(spark: SparkSession, root: str, as_of=C.REPORT_AS_OF,
+                     max_age_seconds: float = C.FRESHNESS_MAX_AGE_SECONDS) -> DataFrame:
+    """Per rollup table: the newest window and last update, their ages at as_of, and whether fresh.
+
+    A rollup is fresh when its newest window ended less than max_age_seconds
+    before as_of; a stalled streaming query shows as one stale table while the
+    others stay fresh. Empty tables give nulls and fresh = false.
+    """
+    now = ts_lit(instant(as_of))
+    parts = []
+    for name in S.ROLLUP_TABLES:
+        agg = read_table(spark, root, name).agg(F.max("window_end").alias("newest_window_end"),
+                                                F.max("updated_at").alias("last_updated_at"))
+        age = seconds_between(now, F.col("newest_window_end"))
+        parts.append(agg.select(F.lit(name).alias("table_name"), "newest_window_end", "last_updated_at",
+                                age.alias("window_age_seconds"),
+                                seconds_between(now, F.col("last_updated_at")).alias("update_age_seconds"),
+                                F.coalesce(age < F.lit(float(max_age_seconds)), F.lit(False)).alias("fresh")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 # Reference SQL (DuckDB, tables registered as views under their names) for the
 # default parameters, used by the tests to check the jobs above.
 _REPORT_CUTOFF = "TIMESTAMPTZ '2026-12-06 00:00:00+00' - INTERVAL {m} MINUTE"
@@ -277,3 +300,10 @@ SELECT day, category, CAST(total AS DECIMAL(18,2)) AS total_revenue, CAST(n AS B
          AS avg_order_value,
        CAST(windows AS BIGINT) AS windows
 FROM g"""
+ROLLUP_FRESHNESS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{name}' AS table_name, MAX(window_end) AS newest_window_end, MAX(updated_at) AS last_updated_at,
+       (epoch_us(TIMESTAMPTZ '2026-12-06 00:00:00+00') - epoch_us(MAX(window_end))) / 1e6 AS window_age_seconds,
+       (epoch_us(TIMESTAMPTZ '2026-12-06 00:00:00+00') - epoch_us(MAX(updated_at))) / 1e6 AS update_age_seconds,
+       COALESCE((epoch_us(TIMESTAMPTZ '2026-12-06 00:00:00+00') - epoch_us(MAX(window_end))) / 1e6 < 120, false)
+         AS fresh
+FROM {name}""" for name in S.ROLLUP_TABLES)

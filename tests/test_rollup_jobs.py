@@ -29,6 +29,7 @@ CASES = [
     (reports.revenue_over_time, reports.REVENUE_OVER_TIME_SQL, True),
     (reports.revenue_five_minute_buckets, reports.REVENUE_FIVE_MINUTE_BUCKETS_SQL, True),
     (reports.daily_revenue_from_rollups, reports.DAILY_REVENUE_FROM_ROLLUPS_SQL, False),
+    (reports.rollup_freshness, reports.ROLLUP_FRESHNESS_SQL, False),
 ]
 
 
