@@ -1,6 +1,6 @@
 """Batch backfills of the rollups from the stored event log.
 
-The log holds each event once, so these are the reference values the
+The log holds each event once, so these are the exact values the
 streaming rollups (which count repeated messages) can be checked against.
 Hourly and daily variants answer longer-range questions directly from the
 log; distinct sessions are recounted per window because minute counts of
