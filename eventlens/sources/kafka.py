@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens import config as C
+from eventlens.session import ensure_utc
 
 
 def read_kafka(spark: SparkSession, servers: str, topics=C.TOPICS, starting_offsets: str = "latest",
                max_offsets_per_trigger: int | None = None) -> DataFrame:
     """Subscribe to the topics; lost offsets do not fail the query. Returns raw records."""
+    ensure_utc(spark)
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", servers)
               .option("subscribe", ",".join(topics))

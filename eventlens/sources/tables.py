@@ -85,6 +85,7 @@ def conform(df: DataFrame, name: str) -> DataFrame:
 
 def write_table(df: DataFrame, root: str, name: str, mode: str = "errorifexists") -> None:
     """Write rows as a date-partitioned table (used to create or append)."""
+    ensure_utc(df.sparkSession)
     out = with_date(conform(df, name), name)
     (out.repartition(DATE_PARTITION)
         .write.mode(mode).partitionBy(DATE_PARTITION).parquet(table_path(root, name)))
@@ -105,6 +106,7 @@ def upsert(spark: SparkSession, batch: DataFrame, root: str, name: str) -> int:
     reads the files it replaces. Returns the number of dates rewritten. One
     writer per table at a time; the rewrite of several dates is not atomic.
     """
+    ensure_utc(spark)
     keys = list(TABLE_KEYS[name])
     batch = conform(batch, name)
     dates = touched_dates(batch, name)
