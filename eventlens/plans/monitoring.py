@@ -85,6 +85,8 @@ def _availability_timeline(spark, root, start=None, end=None) -> DataFrame:
     up = _up(spark, root)
     if start is None or end is None:
         lo, hi = up.agg(F.min("ts"), F.max("ts")).first()
+        if lo is None:                      # no samples at all: no default ticks
+            lo = hi = dt.datetime(1970, 1, 1, 0, 0, 30, tzinfo=C.UTC)
         start = A.whole_minutes(instant(lo), up=True) if start is None else instant(start)
         end = A.whole_minutes(instant(hi), up=False) if end is None else instant(end)
     latest = (up.groupBy(floor_to(F.col("ts"), 60).alias("minute"))

@@ -105,3 +105,9 @@ def test_quantile_pages_split_a_hot_minute_and_keep_the_scan_exact(spark):
     for k, v in sorted(rows):
         assert got[k] == best
         best = v if best is None else max(best, v)
+
+
+def test_availability_alert_without_samples_is_empty(spark):
+    root = fresh_dir()
+    spark.createDataFrame([], METRIC_SAMPLES).write.parquet(TB.table_path(root, "metric_samples"))
+    assert monitoring.availability_alert(spark, root).count() == 0
