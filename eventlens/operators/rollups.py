@@ -53,16 +53,19 @@ def sales_by_country(events: DataFrame, window: str = C.WINDOW) -> DataFrame:
     return sales_by(events, "country", window)
 
 
-def device_stats(events: DataFrame, window: str = C.WINDOW, exact: bool = False) -> DataFrame:
+def device_stats(events: DataFrame, window: str = C.WINDOW, exact: bool = False,
+                 rsd: float = 0.02) -> DataFrame:
     """All events per window and device: event_count and distinct sessions.
 
     exact=False uses HyperLogLog++ (approx_count_distinct), which streaming
-    supports and whose state has a fixed size; exact=True counts distinct
-    session_id values (batch only), which Spark plans as a two-level
-    aggregation keyed first by (window, device, session_id).
+    supports and whose state has a fixed size (about 3 KB per group at the
+    default 2% relative standard deviation, so a 15% error is a 7-sigma
+    event); exact=True counts distinct session_id values (batch only), which
+    Spark plans as a two-level aggregation keyed first by (window, device,
+    session_id).
     """
     sessions = (F.count_distinct("session_id") if exact
-                else F.approx_count_distinct("session_id"))
+                else F.approx_count_distinct("session_id", rsd))
     g = (events.groupBy(_window(events, window).alias("w"), F.col("device"))
          .agg(F.count(F.lit(1)).alias("event_count"), sessions.alias("unique_sessions")))
     return _flatten(g, "device", "event_count", F.col("unique_sessions").cast("long").alias("unique_sessions"))
