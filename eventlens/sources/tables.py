@@ -83,12 +83,17 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in TABLE_SCHEMAS[name].fields])
 
 
+def _by_date(df: DataFrame, name: str) -> DataFrame:
+    """Range-partition rows on (date, time): each task writes one or two dates, and a date
+    holding a large share of the rows is split over several tasks instead of one."""
+    return df.repartitionByRange(DATE_PARTITION, TABLE_TIME_COLUMN[name])
+
+
 def write_table(df: DataFrame, root: str, name: str, mode: str = "errorifexists") -> None:
     """Write rows as a date-partitioned table (used to create or append)."""
     ensure_utc(df.sparkSession)
     out = with_date(conform(df, name), name)
-    (out.repartition(DATE_PARTITION)
-        .write.mode(mode).partitionBy(DATE_PARTITION).parquet(table_path(root, name)))
+    _by_date(out, name).write.mode(mode).partitionBy(DATE_PARTITION).parquet(table_path(root, name))
 
 
 def touched_dates(batch: DataFrame, name: str) -> list:
@@ -122,7 +127,7 @@ def upsert(spark: SparkSession, batch: DataFrame, root: str, name: str) -> int:
         merged = stored.join(incoming.select(*keys), keys, "left_anti").unionByName(incoming)
     else:
         merged = incoming
-    merged = merged.repartition(DATE_PARTITION).checkpoint(eager=True)
+    merged = _by_date(merged, name).checkpoint(eager=True)
     (merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(DATE_PARTITION).parquet(path))
