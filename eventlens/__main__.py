@@ -3,6 +3,7 @@
     python -m eventlens list
     python -m eventlens run sales_summary --root /data/shop --param minutes=1440 --show 20
     python -m eventlens run hourly_sales_by_category --root /data/shop --out /out/hourly
+    python -m eventlens ingest --records /landing --root /data/shop --checkpoints /shared/ckpt --available-now
 
 Parameters are passed as key=value; integers and decimals are converted, other
 values (such as ISO instants for as_of) are passed as text. With --out the
@@ -37,8 +38,30 @@ def main(argv=None) -> int:
     run.add_argument("--out", help="write the result as Parquet here")
     run.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     run.add_argument("--master", default=None, help="Spark master when no session exists")
+    ing = sub.add_parser("ingest", help="run the five streaming queries into the tables")
+    src = ing.add_mutually_exclusive_group(required=True)
+    src.add_argument("--records", help="folder receiving raw record Parquet files")
+    src.add_argument("--kafka", help="Kafka bootstrap servers")
+    ing.add_argument("--root", required=True, help="folder holding the tables")
+    ing.add_argument("--checkpoints", required=True, help="shared folder for the query checkpoints")
+    ing.add_argument("--available-now", action="store_true", help="process what is available, then stop")
+    ing.add_argument("--max-files-per-trigger", type=int, default=None)
+    ing.add_argument("--master", default=None, help="Spark master when no session exists")
     args = parser.parse_args(argv)
 
+    if args.command == "ingest":
+        from eventlens.session import build_session
+        from eventlens.sources.kafka import read_kafka
+        from eventlens.sources.records import stream_records
+        from eventlens.streaming.ingest import run_pipeline
+
+        spark = build_session(args.master or "local[*]", app="eventlens-ingest")
+        records = (read_kafka(spark, args.kafka) if args.kafka
+                   else stream_records(spark, args.records, max_files_per_trigger=args.max_files_per_trigger))
+        run_pipeline(spark, records, args.root, args.checkpoints,
+                     trigger="availableNow" if args.available_now else None)
+        return 0
+
     jobs = batch_jobs()
     if args.command == "list":
         for name, fn in jobs.items():
