@@ -111,3 +111,23 @@ def test_availability_alert_without_samples_is_empty(spark):
     root = fresh_dir()
     spark.createDataFrame([], METRIC_SAMPLES).write.parquet(TB.table_path(root, "metric_samples"))
     assert monitoring.availability_alert(spark, root).count() == 0
+
+
+def test_exact_quantiles_match_brute_force_with_ties_and_negatives(spark):
+    from decimal import Decimal as D
+
+    from eventlens.operators.quantiles import exact_quantiles
+
+    rnd = random.Random(5)
+    rows = []
+    for g in range(4):
+        n = [1, 2, 37, 400][g]
+        rows += [(g, rnd.choice([-5, 0, 0, 3, 7, 7, 7]) * 1000 + rnd.randint(-3, 3)) for _ in range(n)]
+    df = spark.createDataFrame(rows, "g int, v long")
+    got = {r.g: (r.n, r.p50, r.p99, r.max_v) for r in exact_quantiles(
+        df, ["g"], "v", {"p50": D("0.5"), "p99": D("0.99")}, 1000, [F.max("v").alias("max_v")]).collect()}
+    for g in range(4):
+        vals = sorted(v for gg, v in rows if gg == g)
+        n = len(vals)
+        want = (n, vals[-(-n * 50 // 100) - 1], vals[-(-n * 99 // 100) - 1], vals[-1])
+        assert got[g] == want
