@@ -131,3 +131,30 @@ def test_exact_quantiles_match_brute_force_with_ties_and_negatives(spark):
         n = len(vals)
         want = (n, vals[-(-n * 50 // 100) - 1], vals[-(-n * 99 // 100) - 1], vals[-1])
         assert got[g] == want
+
+
+def test_approximate_sessions_stay_within_tolerance(spark, sf001):
+    from eventlens.plans import rebuild
+
+    a = rebuild.rebuild_device_stats_approx(spark, sf001).withColumnRenamed("unique_sessions", "approx")
+    e = rebuild.rebuild_device_stats_exact(spark, sf001).withColumnRenamed("unique_sessions", "exact")
+    j = a.join(e, ["window_start", "device", "event_count"])
+    assert j.count() == e.count()
+    err = F.abs(F.col("approx") - F.col("exact"))
+    bad = j.filter(F.when(F.col("exact") < 10, err > 1).otherwise(err > 0.15 * F.col("exact")))
+    assert bad.count() == 0
+
+
+def test_published_messages_read_back_as_the_stored_events(spark, sf0001):
+    from eventlens.plans.publish import publish_events
+
+    log = TB.read_table(spark, sf0001, "event_log")
+    msgs = publish_events(spark, sf0001).filter(F.col("topic").isNotNull())
+    recs = msgs.select("topic", F.lit(0).alias("partition"), F.monotonically_increasing_id().alias("offset"),
+                       F.current_timestamp().alias("timestamp"), "value")
+    cols = ["event_id", "event_type", "customer_id", "session_id", "product_id", "category", "price",
+            "quantity", "country", "device", "payment_method", "event_time"]
+    parsed = P.parse_records(recs).select(*cols)
+    routed = log.join(msgs.select("event_id"), "event_id", "left_semi").select(*cols)
+    assert parsed.count() == msgs.count()
+    assert sorted(parsed.collect()) == sorted(routed.collect())
