@@ -10,6 +10,7 @@ through Spark's own overwrite of date partitions.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,17 +42,41 @@ def retention_preview(spark: SparkSession, root: str, retention_days: int = C.RE
     return reduce(DataFrame.unionByName, parts)
 
 
+def _drop_partitions(spark: SparkSession, path: str, name: str, days) -> None:
+    """Remove whole date partitions with Spark SQL's static-partition INSERT OVERWRITE of no rows.
+
+    The table is registered for the duration as an external catalog table over
+    its own folder (dropping it afterwards keeps the data); overwriting a
+    static partition with an empty result makes Spark delete that partition.
+    """
+    if not days:
+        return
+    tag = uuid.uuid4().hex[:12]
+    table, empty = f"eventlens_retention_{tag}", f"eventlens_retention_empty_{tag}"
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in TABLE_SCHEMAS[name].fields)
+    spark.sql(f"CREATE TABLE {table} ({cols}, `{DATE_PARTITION}` DATE) USING parquet "
+              f"PARTITIONED BY (`{DATE_PARTITION}`) LOCATION '{path}'")
+    try:
+        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+        spark.createDataFrame([], TABLE_SCHEMAS[name]).createOrReplaceTempView(empty)
+        for day in days:
+            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (`{DATE_PARTITION}` = DATE'{day.isoformat()}') "
+                      f"SELECT * FROM {empty}")
+    finally:
+        spark.catalog.dropTempView(empty)
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+
 def purge_expired(spark: SparkSession, root: str, retention_days: int = C.RETENTION_DAYS,
                   as_of=C.REPORT_AS_OF) -> DataFrame:
     """Delete expired rows from all five tables; returns (table_name, deleted_rows), zeros included.
 
     Counts are taken first. The partition of the cutoff date is rewritten with
-    its kept rows (checkpointed, then dynamic partition overwrite); each date
-    partition wholly before the cutoff is overwritten with an empty Parquet
-    file that keeps the schema, so an emptied table still reads. Only Spark
-    writes change the table. Running it again deletes nothing more. Tables
-    must be in the date-partitioned layout eventlens writes; one writer per
-    table at a time.
+    its kept rows (checkpointed, then dynamic partition overwrite); date
+    partitions left without rows are removed by Spark's static-partition
+    overwrite, and an emptied table still reads. Only Spark writes change the
+    table. Running it again deletes nothing more. Tables must be in the
+    date-partitioned layout eventlens writes; one writer per table at a time.
     """
     cutoff = cutoff_of(retention_days, as_of)
     counts = {r.table_name: r.expired_rows
@@ -64,7 +89,6 @@ def purge_expired(spark: SparkSession, root: str, retention_days: int = C.RETENT
             raise ValueError(f"{path} is not a date-partitioned table")
         t = F.col(TABLE_TIME_COLUMN[name])
         table = read_table(spark, root, name)
-        empty = spark.createDataFrame([], TABLE_SCHEMAS[name])
         boundary = cutoff.date()
         # One row per date at or before the cutoff date that still holds expired rows.
         touched = (table.filter(F.col(DATE_PARTITION) <= F.lit(boundary))
@@ -72,6 +96,7 @@ def purge_expired(spark: SparkSession, root: str, retention_days: int = C.RETENT
                    .agg(F.count(F.when(t < ts_lit(cutoff), 1)).alias("expired"),
                         F.count(F.when(t >= ts_lit(cutoff), 1)).alias("kept"))
                    .filter(F.col("expired") > 0).collect())
+        emptied = []
         for r in touched:
             day = r[DATE_PARTITION]
             if r.kept:
@@ -79,7 +104,8 @@ def purge_expired(spark: SparkSession, root: str, retention_days: int = C.RETENT
                 (kept.checkpoint(eager=True).write.mode("overwrite")
                  .option("partitionOverwriteMode", "dynamic").partitionBy(DATE_PARTITION).parquet(path))
             else:
-                empty.write.mode("overwrite").parquet(f"{path}/{DATE_PARTITION}={day.isoformat()}")
+                emptied.append(day)
+        _drop_partitions(spark, path, name, emptied)
     rows = [(name, int(counts[name])) for name in STORED_TABLES]
     return spark.createDataFrame(rows, "table_name string, deleted_rows bigint")
 

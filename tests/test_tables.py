@@ -63,3 +63,16 @@ def test_backfill_replaces_computed_keys_only_and_is_repeatable(spark, sf0001):
     first = sorted(tuple(r) for r in out.drop("updated_at").collect())
     second = backfill.backfill_sales_by_category(spark, root, start, end)
     assert sorted(tuple(r) for r in second.drop("updated_at").collect()) == first
+
+
+def test_purge_removes_emptied_date_partitions(spark, sf0001):
+    import os
+
+    root = _copy(spark, sf0001, ["event_log"] + ["sales_by_category", "sales_by_country", "device_stats",
+                                                  "event_type_counts"])
+    as_of = dt.datetime(2026, 12, 6, tzinfo=UTC)
+    retention.purge_expired(spark, root, 10, as_of)
+    cutoff_day = (as_of - dt.timedelta(days=10)).date()
+    for n in STORED_TABLES:
+        days = [d for d in os.listdir(TB.table_path(root, n)) if d.startswith("date=")]
+        assert all(dt.date.fromisoformat(d[5:]) >= cutoff_day for d in days), n
