@@ -2,8 +2,9 @@
 
 Values are first counted per (group, bin); a running sum over the bins of a
 group (one row per non-empty bin) locates the bin holding each wanted rank;
-only the rows of those bins are then ranked exactly. Per-task work is bounded
-by the rows of one bin, not of one group.
+only the rows of those bins are then ranked exactly, and a bin whose values
+are all equal (a common hot spot) needs no ranking at all. Per-task work is
+bounded by the rows of one mixed bin, not of one group.
 """
 
 from __future__ import annotations
@@ -32,7 +33,8 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
     g = list(group_cols)
     v = F.col(value_col)
     binned = df.withColumn("_bin", F.floor(v / F.lit(bin_width)).cast("long"))
-    bins = binned.groupBy(*g, "_bin").agg(F.count(F.lit(1)).alias("_c"), *extra_aggs)
+    bins = binned.groupBy(*g, "_bin").agg(F.count(F.lit(1)).alias("_c"), F.min(v).alias("_bmin"),
+                                          F.max(v).alias("_bmax"), *extra_aggs)
     w = Window.partitionBy(*g).orderBy("_bin").rowsBetween(Window.unboundedPreceding, 0)
     bins = bins.withColumn("_hi", F.sum("_c").over(w)).withColumn("_lo", F.col("_hi") - F.col("_c"))
 
@@ -48,12 +50,16 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
     for name, p in probs.items():
         t = totals.select(*g, F.lit(name).alias("_q"), rank_of(F.col("n"), p).alias("_rank"))
         targets = t if targets is None else targets.unionByName(t)
-    located = (targets.join(bins.select(*g, "_bin", "_lo", "_hi"), g)
+    located = (targets.join(bins.select(*g, "_bin", "_lo", "_hi", "_bmin", "_bmax"), g)
                .filter((F.col("_lo") < F.col("_rank")) & (F.col("_rank") <= F.col("_hi")))
-               .select(*g, "_q", "_bin", (F.col("_rank") - F.col("_lo")).alias("_k")))
-    wanted = located.select(*g, "_bin").distinct()
+               .select(*g, "_q", "_bin", (F.col("_rank") - F.col("_lo")).alias("_k"), "_bmin", "_bmax"))
+    # A bin whose values are all equal answers any rank inside it directly; only
+    # bins holding different values are ranked row by row.
+    direct = located.filter(F.col("_bmin") == F.col("_bmax")).select(*g, "_q", F.col("_bmin").alias(value_col))
+    mixed = located.filter(F.col("_bmin") < F.col("_bmax")).select(*g, "_q", "_bin", "_k")
+    wanted = mixed.select(*g, "_bin").distinct()
     candidates = binned.join(wanted, [*g, "_bin"], "left_semi")
     ranked = candidates.withColumn("_k", F.row_number().over(Window.partitionBy(*g, "_bin").orderBy(v)))
-    picked = ranked.join(located, [*g, "_bin", "_k"]).select(*g, "_q", v)
+    picked = ranked.join(mixed, [*g, "_bin", "_k"]).select(*g, "_q", v).unionByName(direct)
     values = picked.groupBy(*g).agg(*[F.max(F.when(F.col("_q") == name, v)).alias(name) for name in probs])
     return totals.join(values, g, "left")
