@@ -2,9 +2,11 @@
 
 Values are first counted per (group, bin); a running sum over the bins of a
 group (one row per non-empty bin) locates the bin holding each wanted rank;
-only the rows of those bins are then ranked exactly, and a bin whose values
-are all equal (a common hot spot) needs no ranking at all. Per-task work is
-bounded by the rows of one mixed bin, not of one group.
+inside those bins, rows are counted per distinct value and a running sum over
+those counts gives the exact value at each rank; a bin whose values are all
+equal answers directly. No step ranks individual rows: ordered work is
+bounded by the number of distinct values in one bin (at most bin_width for
+integer values), whatever the size of a group or a hot bin.
 """
 
 from __future__ import annotations
@@ -56,10 +58,17 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
     # A bin whose values are all equal answers any rank inside it directly; only
     # bins holding different values are ranked row by row.
     direct = located.filter(F.col("_bmin") == F.col("_bmax")).select(*g, "_q", F.col("_bmin").alias(value_col))
+    # Within a located bin, integer values take at most bin_width distinct
+    # values: count rows per value (partial aggregation, so a hot bin is
+    # reduced before the shuffle) and run a sum over those few rows.
     mixed = located.filter(F.col("_bmin") < F.col("_bmax")).select(*g, "_q", "_bin", "_k")
     wanted = mixed.select(*g, "_bin").distinct()
-    candidates = binned.join(wanted, [*g, "_bin"], "left_semi")
-    ranked = candidates.withColumn("_k", F.row_number().over(Window.partitionBy(*g, "_bin").orderBy(v)))
-    picked = ranked.join(mixed, [*g, "_bin", "_k"]).select(*g, "_q", v).unionByName(direct)
+    per_value = (binned.join(wanted, [*g, "_bin"], "left_semi")
+                 .groupBy(*g, "_bin", v).agg(F.count(F.lit(1)).alias("_vc")))
+    wv = Window.partitionBy(*g, "_bin").orderBy(v).rowsBetween(Window.unboundedPreceding, 0)
+    per_value = per_value.withColumn("_vhi", F.sum("_vc").over(wv)).withColumn("_vlo", F.col("_vhi") - F.col("_vc"))
+    picked = (mixed.join(per_value, [*g, "_bin"])
+              .filter((F.col("_vlo") < F.col("_k")) & (F.col("_k") <= F.col("_vhi")))
+              .select(*g, "_q", v).unionByName(direct))
     values = picked.groupBy(*g).agg(*[F.max(F.when(F.col("_q") == name, v)).alias(name) for name in probs])
     return totals.join(values, g, "left")
