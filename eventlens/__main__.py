@@ -46,6 +46,8 @@ def main(argv=None) -> int:
     ing.add_argument("--checkpoints", required=True, help="shared folder for the query checkpoints")
     ing.add_argument("--available-now", action="store_true", help="process what is available, then stop")
     ing.add_argument("--max-files-per-trigger", type=int, default=None)
+    ing.add_argument("--window", default="1 minute", help="rollup window length")
+    ing.add_argument("--watermark", default="2 minutes", help="watermark delay on event time")
     ing.add_argument("--master", default=None, help="Spark master when no session exists")
     args = parser.parse_args(argv)
 
@@ -59,7 +61,8 @@ def main(argv=None) -> int:
         records = (read_kafka(spark, args.kafka) if args.kafka
                    else stream_records(spark, args.records, max_files_per_trigger=args.max_files_per_trigger))
         run_pipeline(spark, records, args.root, args.checkpoints,
-                     trigger="availableNow" if args.available_now else None)
+                     trigger="availableNow" if args.available_now else None,
+                     window=args.window, delay=args.watermark)
         return 0
 
     jobs = batch_jobs()
