@@ -132,3 +132,26 @@ def upsert(spark: SparkSession, batch: DataFrame, root: str, name: str) -> int:
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(DATE_PARTITION).parquet(path))
     return len(dates)
+
+
+def compact(spark: SparkSession, root: str, name: str, dates) -> int:
+    """Rewrite the given date partitions of a table into fewer, larger files; rows are unchanged.
+
+    Streaming appends leave many small files per date (one set per micro-batch);
+    this folds them together. The partitions are read, range-partitioned on
+    (date, time) so adaptive execution sizes the output files, checkpointed,
+    and written back with dynamic partition overwrite. Returns the number of
+    dates rewritten. One writer per table at a time.
+    """
+    ensure_utc(spark)
+    dates = sorted(set(dates))
+    if not dates:
+        return 0
+    path = table_path(root, name)
+    if not is_partitioned(spark, path):
+        raise ValueError(f"{path} is not a date-partitioned table")
+    rows = read_table(spark, root, name).filter(F.col(DATE_PARTITION).isin(dates))
+    rows = _by_date(rows, name).checkpoint(eager=True)
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(DATE_PARTITION).parquet(path))
+    return len(dates)

@@ -76,3 +76,22 @@ def test_purge_removes_emptied_date_partitions(spark, sf0001):
     for n in STORED_TABLES:
         days = [d for d in os.listdir(TB.table_path(root, n)) if d.startswith("date=")]
         assert all(dt.date.fromisoformat(d[5:]) >= cutoff_day for d in days), n
+
+
+def test_compact_folds_small_files_and_keeps_rows(spark, sf0001):
+    import os
+
+    root = fresh_dir()
+    log = TB.read_table(spark, sf0001, "event_log")
+    for i in range(6):                                   # six small appends, as micro-batches leave them
+        part = log.filter(F.abs(F.xxhash64("event_id")) % 6 == i)
+        TB.with_date(TB.conform(part, "event_log"), "event_log").write.mode("append") \
+            .partitionBy("date").parquet(TB.table_path(root, "event_log"))
+    day = sorted(r[0] for r in TB.read_table(spark, root, "event_log").select("date").distinct().collect())[0]
+    folder = os.path.join(TB.table_path(root, "event_log"), f"date={day.isoformat()}")
+    before = [f for f in os.listdir(folder) if f.endswith(".parquet")]
+    rows_before = sorted(TB.read_table(spark, root, "event_log").collect())
+    assert TB.compact(spark, root, "event_log", [day]) == 1
+    after = [f for f in os.listdir(folder) if f.endswith(".parquet")]
+    assert len(after) < len(before)
+    assert sorted(TB.read_table(spark, root, "event_log").collect()) == rows_before
