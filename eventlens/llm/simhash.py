@@ -25,8 +25,8 @@ BITS = 64
 SEED = 42
 #: A bucket with more fingerprints than this is linked through midpoints, not by comparing pairs.
 MAX_BUCKET = 2000
-#: Cost of comparing one candidate pair, as a share of the cost of one probe row.
-PAIR_COST = 0.2
+#: Cost of comparing one candidate pair, as a share of the cost of one shuffled probe row (measured).
+PAIR_COST = 0.03
 
 
 def fingerprint(text: str, words_per_shingle: int) -> int:
