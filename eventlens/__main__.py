@@ -42,27 +42,44 @@ def main(argv=None) -> int:
     src = ing.add_mutually_exclusive_group(required=True)
     src.add_argument("--records", help="folder receiving raw record Parquet files")
     src.add_argument("--kafka", help="Kafka bootstrap servers")
-    ing.add_argument("--root", required=True, help="folder holding the tables")
+    ing.add_argument("--root", help="folder holding the tables; not needed with --jdbc-url")
     ing.add_argument("--checkpoints", required=True, help="shared folder for the query checkpoints")
     ing.add_argument("--available-now", action="store_true", help="process what is available, then stop")
     ing.add_argument("--max-files-per-trigger", type=int, default=None)
     ing.add_argument("--window", default="1 minute", help="rollup window length")
     ing.add_argument("--watermark", default="2 minutes", help="watermark delay on event time")
+    ing.add_argument("--trigger", default=None, help="time between micro-batches, such as '30 seconds'")
+    ing.add_argument("--topics", default=None, help="Kafka topics, separated by commas")
+    ing.add_argument("--max-offsets-per-trigger", type=int, default=None, help="Kafka messages a micro-batch takes at most")
+    ing.add_argument("--horizon-days", type=int, default=None,
+                     help="look for stored event ids only this many days around a batch")
+    ing.add_argument("--jdbc-url", default=None, help="deliver to this database instead of the table folder")
+    ing.add_argument("--jdbc-property", action="append", default=[], help="key=value, repeatable")
     ing.add_argument("--master", default=None, help="Spark master when no session exists")
     args = parser.parse_args(argv)
 
     if args.command == "ingest":
+        from eventlens.config import TOPICS
         from eventlens.session import build_session
         from eventlens.sources.kafka import read_kafka
         from eventlens.sources.records import stream_records
-        from eventlens.streaming.ingest import run_pipeline
-
-        spark = build_session(args.master or "local[*]", app="eventlens-ingest")
-        records = (read_kafka(spark, args.kafka) if args.kafka
-                   else stream_records(spark, args.records, max_files_per_trigger=args.max_files_per_trigger))
-        run_pipeline(spark, records, args.root, args.checkpoints,
-                     trigger="availableNow" if args.available_now else None,
-                     window=args.window, delay=args.watermark)
+        from eventlens.streaming.ingest import run_jdbc_pipeline, run_pipeline
+
+        spark = build_session(args.master, app="eventlens-ingest", checkpoint_dir=args.checkpoints)
+        if args.kafka:
+            topics = args.topics.split(",") if args.topics else TOPICS
+            records = read_kafka(spark, args.kafka, topics, max_offsets_per_trigger=args.max_offsets_per_trigger)
+        else:
+            records = stream_records(spark, args.records, max_files_per_trigger=args.max_files_per_trigger)
+        options = {"trigger": "availableNow" if args.available_now else args.trigger, "window": args.window,
+                   "delay": args.watermark, "replay": not args.kafka}
+        if args.jdbc_url:
+            properties = dict(p.split("=", 1) for p in args.jdbc_property)
+            run_jdbc_pipeline(spark, records, args.jdbc_url, properties, args.checkpoints, **options)
+        elif args.root:
+            run_pipeline(spark, records, args.root, args.checkpoints, horizon_days=args.horizon_days, **options)
+        else:
+            parser.error("ingest needs --root or --jdbc-url")
         return 0
 
     jobs = batch_jobs()
@@ -82,7 +99,7 @@ def main(argv=None) -> int:
 
     from eventlens.session import build_session
 
-    spark = build_session(args.master or "local[*]", app=f"eventlens-{args.job}")
+    spark = build_session(args.master, app=f"eventlens-{args.job}")
     df = jobs[args.job](spark, args.root, **params)
     if args.out:
         df.write.mode("errorifexists").parquet(args.out)

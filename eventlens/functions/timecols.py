@@ -22,6 +22,13 @@ def instant(value) -> dt.datetime:
     return value.astimezone(UTC)
 
 
+def instants(df: DataFrame, *values: Column) -> list[dt.datetime | None]:
+    """Aggregated timestamps as aware UTC datetimes, whatever the driver's time zone."""
+    epoch = dt.datetime(1970, 1, 1, tzinfo=UTC)
+    return [None if us is None else epoch + dt.timedelta(microseconds=us)
+            for us in df.agg(*(F.unix_micros(v).alias(f"_{i}") for i, v in enumerate(values))).first()]
+
+
 def ts_lit(value) -> Column:
     """A timestamp literal for an instant (session time zone must be UTC)."""
     return F.lit(instant(value)).cast("timestamp")
@@ -68,11 +75,6 @@ def floor_to(ts: Column, seconds: int) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(step)))
 
 
-def window_bounds(time_col: str, duration: str) -> Column:
-    """Epoch-aligned tumbling window struct(start, end) of a timestamp column."""
-    return F.window(time_col, duration)
-
-
 def seconds_between(later: Column, earlier: Column) -> Column:
     """later - earlier in seconds, with microseconds, as a double."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1_000_000.0)

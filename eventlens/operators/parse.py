@@ -5,10 +5,10 @@ payload field is read by its JSON token type, so the rules below are exact
 and run inside the JVM:
 
 * a null, empty, malformed or non-object value has every field absent;
-* string fields take JSON strings, and a JSON number becomes its text;
+* string fields take JSON strings, and a JSON number becomes its text as sent;
 * price must be a JSON number (the string "NaN" reads as NaN);
 * quantity must be a JSON integer that fits in an int;
-* timestamp is ISO-8601 text (offsets converted to UTC) or integer epoch seconds.
+* timestamp is ISO-8601 text with a date and a time (offsets converted to UTC) or integer epoch seconds.
 
 ``errors`` lists, ascending, ``missing:<field>`` for absent or unreadable
 fields, ``too_long:<field>`` for strings over the stored bounds and
@@ -30,6 +30,8 @@ _INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 _FLOAT_KINDS = ("DOUBLE", "FLOAT")
 # Epoch seconds beyond year 9999 cannot be a timestamp.
 _MAX_EPOCH_SECONDS = 253402300799
+# A cast alone would also take times without a date (as today's), lone years and zone names.
+_ISO_TIME = r"^\d{4}-\d{2}-\d{2}[Tt ]\d{2}:\d{2}(:\d{2}([.,]\d{1,9})?)?([Zz]|[+-]\d{2}(:?\d{2})?)?$"
 
 
 def _path(field: str) -> str:
@@ -45,6 +47,13 @@ def _is_number(kind: Column) -> Column:
     return kind.isin(*_INTEGER_KINDS, *_FLOAT_KINDS) | kind.startswith("DECIMAL")
 
 
+def _number_text(v: Column, field: str) -> Column:
+    """A number field as it was written, found by its name and checked against its value."""
+    said = F.regexp_extract(F.col("value").cast("string"), rf'"{field}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    value = F.try_variant_get(v, _path(field), "double")
+    return F.when(said.try_cast("double") == value, said).otherwise(F.try_variant_get(v, _path(field), "string"))
+
+
 def _read_fields(records: DataFrame) -> DataFrame:
     """Add typed payload columns (null when absent) and helper flags to records.
 
@@ -64,7 +73,9 @@ def _read_fields(records: DataFrame) -> DataFrame:
     cols = []
     for f in S.STRING_FIELDS:
         k = kind(f)
-        cols.append(F.when((k == "STRING") | _is_number(k), F.try_variant_get(v, _path(f), "string")).alias(f))
+        # A variant keeps a number's value, not its text (12.50, 1e3), so the text is read again where one occurs.
+        cols.append(F.when(k == "STRING", F.try_variant_get(v, _path(f), "string"))
+                    .when(_is_number(k), _number_text(v, f)).alias(f))
 
     pk = kind("price")
     p_number = _is_number(pk)
@@ -84,7 +95,8 @@ def _read_fields(records: DataFrame) -> DataFrame:
 
     tk = kind("timestamp")
     secs = F.try_variant_get(v, "$.timestamp", "bigint")
-    from_text = F.try_variant_get(v, "$.timestamp", "string").try_cast("timestamp")
+    text = F.try_variant_get(v, "$.timestamp", "string")
+    from_text = F.when(text.rlike(_ISO_TIME), F.upper(F.translate(text, ",", ".")).try_cast("timestamp"))
     from_secs = F.when(F.abs(secs) <= F.lit(_MAX_EPOCH_SECONDS), F.timestamp_seconds(secs))
     cols.append(F.when(tk == "STRING", from_text)
                 .when(tk.isin(*_INTEGER_KINDS), from_secs).alias("event_time"))

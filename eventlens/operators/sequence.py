@@ -15,6 +15,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _with_pages(rows: DataFrame, pages: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left join on keys that may be null; a null key matches a null key."""
+    pages = pages.withColumnsRenamed({k: f"_seq_key_{k}" for k in keys})
+    same = [F.col(k).eqNullSafe(F.col(f"_seq_key_{k}")) for k in keys]
+    return rows.join(pages, same, "left").drop(*(f"_seq_key_{k}" for k in keys))
+
+
 def page_of(ts: Column, seconds: int) -> Column:
     """Page number of a timestamp: epoch-aligned blocks of the given length."""
     return F.floor(F.unix_micros(ts) / F.lit(seconds * 1_000_000)).cast("long")
@@ -58,7 +65,7 @@ def previous_row(df: DataFrame, order_cols: Sequence[str], value_cols: Sequence[
             .agg(F.max_by(F.struct(*value_cols), F.struct(*order)).alias("_seq_last")))
     carry = (last.withColumn("_seq_carry", F.lag("_seq_last").over(Window.partitionBy(*parts).orderBy(page_col)))
              .drop("_seq_last"))
-    out = lagged.join(carry, [*parts, page_col], "left")
+    out = _with_pages(lagged, carry, [*parts, page_col])
     for c in value_cols:
         out = out.withColumn(prefix + c, F.when(F.col("_seq_rn") == 1, F.col(f"_seq_carry.{c}"))
                              .otherwise(F.col(prefix + c)))
@@ -79,5 +86,5 @@ def running_max_before(df: DataFrame, order_cols: Sequence[str], value: Column,
     pages = df.groupBy(*parts, page_col).agg(F.max("_seq_v").alias("_seq_pmax"))
     w_pg = Window.partitionBy(*parts).orderBy(page_col).rowsBetween(Window.unboundedPreceding, -1)
     pages = pages.withColumn("_seq_carry", F.max("_seq_pmax").over(w_pg)).drop("_seq_pmax")
-    out = inner.join(pages, [*parts, page_col], "left")
+    out = _with_pages(inner, pages, [*parts, page_col])
     return out.withColumn(out_col, F.greatest("_seq_in", "_seq_carry")).drop("_seq_v", "_seq_in", "_seq_carry")

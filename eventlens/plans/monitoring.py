@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens import config as C
-from eventlens.functions.timecols import between, floor_to, instant
+from eventlens.functions.timecols import between, floor_to, instant, instants
 from eventlens.operators import alerts as A
 from eventlens.operators.counters import counter_rate, increases
 from eventlens.operators.sequence import page_of, previous_row
@@ -84,7 +84,7 @@ def availability_by_instance_day(spark: SparkSession, root: str) -> DataFrame:
 def _availability_timeline(spark, root, start=None, end=None) -> DataFrame:
     up = _up(spark, root)
     if start is None or end is None:
-        lo, hi = up.agg(F.min("ts"), F.max("ts")).first()
+        lo, hi = instants(up, F.min("ts"), F.max("ts"))
         if lo is None:                      # no samples at all: no default ticks
             lo = hi = dt.datetime(1970, 1, 1, 0, 0, 30, tzinfo=C.UTC)
         start = A.whole_minutes(instant(lo), up=True) if start is None else instant(start)

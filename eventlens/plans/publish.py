@@ -8,6 +8,8 @@ microseconds. Types without a topic get a null topic and are never sent.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,3 +32,18 @@ def encode_events(events: DataFrame) -> DataFrame:
 def publish_events(spark: SparkSession, root: str) -> DataFrame:
     """Every stored event as the message the producer would send; write with sources.kafka.write_kafka."""
     return encode_events(read_table(spark, root, "event_log"))
+
+
+def send_events(spark: SparkSession, root: str, deliver: Callable[[DataFrame], None]) -> DataFrame:
+    """Send every stored event that has a topic, and report per event type what was sent and refused.
+
+    ``deliver`` gets the (event_id, topic, value) messages, such as
+    ``lambda m: write_kafka(m, servers)`` or a Parquet writer. Events without a topic are refused
+    and never stop the others. Returns event_type, topic, sent, refused.
+    """
+    log = read_table(spark, root, "event_log")
+    deliver(encode_events(log).filter(F.col("topic").isNotNull()))
+    topic = topic_for(F.col("event_type"))
+    return (log.groupBy("event_type").agg(F.count(F.lit(1)).alias("n"))
+            .select("event_type", topic.alias("topic"), F.when(topic.isNotNull(), F.col("n")).otherwise(0).alias("sent"),
+                    F.when(topic.isNull(), F.col("n")).otherwise(0).alias("refused")))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from eventlens import config as C
 from eventlens import schema as S
 from eventlens.functions.routing import topic_for
-from eventlens.functions.timecols import instant
+from eventlens.functions.timecols import instant, instants
 from eventlens.sources.tables import read_table
 
 
@@ -61,9 +61,10 @@ def generate_events(spark: SparkSession, n: int, seed: int = 42, start=C.LOG_FRO
 
 def generate_events_like_log(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     """As many synthetic events as the stored log holds, spread over the same time span (load tests)."""
-    n, lo, hi = read_table(spark, root, "event_log").agg(
-        F.count(F.lit(1)), F.min("event_time"), F.max("event_time")).first()
-    if not n:
+    log = read_table(spark, root, "event_log")
+    n = log.count()
+    lo, hi = instants(log, F.min("event_time"), F.max("event_time"))
+    if lo is None:
         return generate_events(spark, 0, seed)
     span = max((hi - lo).total_seconds(), 1.0)
     return generate_events(spark, n, seed, start=lo, events_per_second=n / span)

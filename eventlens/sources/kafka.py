@@ -28,11 +28,8 @@ def read_kafka(spark: SparkSession, servers: str, topics=C.TOPICS, starting_offs
 
 
 def write_kafka(messages: DataFrame, servers: str, retries: int = 5) -> None:
-    """Write (topic, value) messages; rows without a topic are refused before anything is sent."""
-    unrouted = messages.filter(F.col("topic").isNull()).limit(1).count()
-    if unrouted:
-        raise ValueError("messages without a topic cannot be sent")
-    (messages.select("topic", "value").write.format("kafka")
+    """Write the (topic, value) messages that have a topic; the others are never sent."""
+    (messages.filter(F.col("topic").isNotNull()).select("topic", "value").write.format("kafka")
      .option("kafka.bootstrap.servers", servers)
      .option("kafka.retries", str(retries))
      .save())

@@ -9,11 +9,13 @@ an export, reads the same way without the partition column.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventlens.session import ensure_utc
+from eventlens.session import checkpoint_root, ensure_utc
 from eventlens.schema import DATE_PARTITION, TABLE_KEYS, TABLE_SCHEMAS, TABLE_TIME_COLUMN
 
 
@@ -102,13 +104,34 @@ def touched_dates(batch: DataFrame, name: str) -> list:
     return sorted(r[0] for r in batch.select(col.alias("d")).distinct().collect() if r[0] is not None)
 
 
+def require_partitioned(spark: SparkSession, path: str) -> None:
+    """Refuse to add date partitions beside plain Parquet files, which readers would then no longer see."""
+    if table_exists(spark, path) and not is_partitioned(spark, path):
+        raise ValueError(f"{path} holds plain Parquet files; copy it with write_table before changing it")
+
+
+def _replace_dates(rows: DataFrame, name: str, path: str) -> None:
+    """Overwrite the dates that rows hold, which may be read from the table itself.
+
+    They are written to a folder of their own under the checkpoint folder first, which is removed
+    once the table holds them.
+    """
+    spark = rows.sparkSession
+    staging = f"{checkpoint_root(spark)}/replace-{uuid.uuid4().hex}"
+    _by_date(rows, name).write.parquet(staging)
+    (spark.read.schema(rows.schema).parquet(staging).repartitionByRange(DATE_PARTITION, TABLE_TIME_COLUMN[name])
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DATE_PARTITION).parquet(path))
+    fs, p = _fs_status(spark, staging)
+    fs.delete(p, True)
+
+
 def upsert(spark: SparkSession, batch: DataFrame, root: str, name: str) -> int:
     """Merge rows into a table on its key: new keys are inserted, existing keys replaced.
 
     Rows of other keys are left exactly as they were. Only the date partitions
-    the batch touches are read and rewritten (dynamic partition overwrite). The
-    merged partitions are checkpointed before the overwrite so the write never
-    reads the files it replaces. Returns the number of dates rewritten. One
+    the batch touches are read and rewritten (dynamic partition overwrite), from a
+    staged copy, so the write never reads the files it replaces. A table of plain
+    Parquet files is refused. Returns the number of dates rewritten. One
     writer per table at a time; the rewrite of several dates is not atomic.
     """
     ensure_utc(spark)
@@ -118,19 +141,14 @@ def upsert(spark: SparkSession, batch: DataFrame, root: str, name: str) -> int:
     if not dates:
         return 0
     path = table_path(root, name)
+    require_partitioned(spark, path)
     incoming = with_date(batch, name)
     if table_exists(spark, path):
-        stored = read_table(spark, root, name)
-        if DATE_PARTITION not in stored.columns:
-            stored = with_date(stored, name)
-        stored = stored.filter(F.col(DATE_PARTITION).isin(dates))
+        stored = read_table(spark, root, name).filter(F.col(DATE_PARTITION).isin(dates))
         merged = stored.join(incoming.select(*keys), keys, "left_anti").unionByName(incoming)
     else:
         merged = incoming
-    merged = _by_date(merged, name).checkpoint(eager=True)
-    (merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(DATE_PARTITION).parquet(path))
+    _replace_dates(merged, name, path)
     return len(dates)
 
 
@@ -139,8 +157,8 @@ def compact(spark: SparkSession, root: str, name: str, dates) -> int:
 
     Streaming appends leave many small files per date (one set per micro-batch);
     this folds them together. The partitions are read, range-partitioned on
-    (date, time) so adaptive execution sizes the output files, checkpointed,
-    and written back with dynamic partition overwrite. Returns the number of
+    (date, time) so adaptive execution sizes the output files, staged, and
+    written back with dynamic partition overwrite. Returns the number of
     dates rewritten. One writer per table at a time.
     """
     ensure_utc(spark)
@@ -151,7 +169,5 @@ def compact(spark: SparkSession, root: str, name: str, dates) -> int:
     if not is_partitioned(spark, path):
         raise ValueError(f"{path} is not a date-partitioned table")
     rows = read_table(spark, root, name).filter(F.col(DATE_PARTITION).isin(dates))
-    rows = _by_date(rows, name).checkpoint(eager=True)
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(DATE_PARTITION).parquet(path))
+    _replace_dates(rows, name, path)
     return len(dates)

@@ -17,12 +17,12 @@ def fresh_dir(prefix: str = "eventlens-") -> str:
     return tempfile.mkdtemp(prefix=prefix)
 
 
-def message(event_id: str, event_type: str, ts: str, category: str = "Books", price: float = 10.0,
-            quantity: int = 1, session: str = "sess-1", device: str = "Desktop") -> bytes:
+def message(event_id: str, event_type: str, ts: str, category: str = "Sports", price: float = 3.4,
+            quantity: int = 1, session: str = "visit-a7", device: str = "Tablet", country: str = "Tunisia") -> bytes:
     return json.dumps({
-        "event_id": event_id, "event_type": event_type, "customer_id": "CUST-1", "session_id": session,
-        "product_id": "PROD-1", "category": category, "price": price, "quantity": quantity,
-        "country": "France", "device": device, "payment_method": "PayPal", "timestamp": ts,
+        "event_id": event_id, "event_type": event_type, "customer_id": "CUST-4417", "session_id": session,
+        "product_id": "PROD-308", "category": category, "price": price, "quantity": quantity,
+        "country": country, "device": device, "payment_method": "Google Pay", "timestamp": ts,
     }).encode()
 
 
@@ -32,9 +32,8 @@ def records_df(spark, messages, topic: str = "orders", start_offset: int = 0):
     return spark.createDataFrame(rows, S.RECORDS)
 
 
-def write_batches(spark, folder: str, batches) -> None:
+def write_batches(spark, folder: str, batches, offset: int = 0) -> None:
     """Write each batch of messages as its own file, in order (file streams read by modification time)."""
-    offset = 0
     for i, batch in enumerate(batches):
         df = records_df(spark, batch, start_offset=offset)
         offset += len(batch)

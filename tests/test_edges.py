@@ -6,10 +6,9 @@ from decimal import Decimal
 import pytest
 
 from eventlens.plans import reports
-from eventlens.plans.publish import encode_events
-from eventlens.schema import SALES_BY_CATEGORY, SALES_BY_COUNTRY
+from eventlens.plans.publish import encode_events, send_events
+from eventlens.schema import EVENT_LOG, SALES_BY_CATEGORY, SALES_BY_COUNTRY
 from eventlens.sources import tables as TB
-from eventlens.sources.kafka import write_kafka
 from tests.helpers import fresh_dir
 
 UTC = dt.timezone.utc
@@ -54,5 +53,15 @@ def test_unrouted_events_get_no_topic_and_are_never_sent(spark):
         "payment_method string, event_time timestamp")
     msgs = {r.event_id: r.topic for r in encode_events(events).collect()}
     assert msgs == {"e1": "orders", "e2": None}
-    with pytest.raises(ValueError):
-        write_kafka(encode_events(events), "unused:9092")
+
+
+def test_unrouted_events_do_not_stop_the_others(spark):
+    root, out = fresh_dir(), fresh_dir() + "/sent"
+    log = spark.createDataFrame(
+        [(f"{t}-{i}", t, "c", "s", "p", "Health", Decimal("2.25"), 1, "Italy", "Tablet", "PayPal", "orders",
+          AS_OF, AS_OF) for t, n in (("review", 2), ("checkout", 1), ("wishlist", 3)) for i in range(n)], EVENT_LOG)
+    TB.write_table(log, root, "event_log")
+    report = send_events(spark, root, lambda m: m.write.partitionBy("topic").parquet(out))
+    assert {(r.event_type, r.topic, r.sent, r.refused) for r in report.collect()} == {
+        ("review", "notifications", 2, 0), ("checkout", "orders", 1, 0), ("wishlist", None, 0, 3)}
+    assert {r.event_id for r in spark.read.parquet(out).collect()} == {"review-0", "review-1", "checkout-0"}
