@@ -48,6 +48,24 @@ def events_per_minute(spark: SparkSession, root: str, as_of=C.LOG_AS_OF, minutes
             .agg(F.count(F.lit(1)).alias("events")).orderBy("time"))
 
 
+def session_funnel_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions per hour of their first product view, and how many went on to cart, checkout and purchase in order.
+
+    Each step counts from the earliest event of its type at or after the step before. Per step, a
+    session is reduced to one time, so a session with many events never meets in one task.
+    """
+    log = read_table(spark, root, "event_log").filter("session_id IS NOT NULL").select("session_id", "event_type", "event_time")
+    path = log.filter("event_type = 'product_view'").groupBy("session_id").agg(F.min("event_time").alias("viewed"))
+    before = "viewed"
+    for step, kind in (("carted", "add_to_cart"), ("checked_out", "checkout"), ("purchased", "purchase")):
+        events = log.filter(F.col("event_type") == kind).select("session_id", "event_time")
+        reached = (events.join(path.select("session_id", before), "session_id").filter(F.col("event_time") >= F.col(before))
+                   .groupBy("session_id").agg(F.min("event_time").alias(step)))
+        path, before = path.join(reached, "session_id", "left"), step
+    return path.groupBy(F.date_trunc("hour", "viewed").alias("hour")).agg(
+        *(F.count(c).alias(c) for c in ("viewed", "carted", "checked_out", "purchased")))
+
+
 def log_freshness(spark: SparkSession, root: str, as_of=C.LOG_AS_OF,
                   max_age_seconds: float = C.FRESHNESS_MAX_AGE_SECONDS) -> DataFrame:
     """Age of the newest logged event at as_of and whether it is under the limit."""
@@ -133,3 +151,16 @@ WITH t AS (SELECT DISTINCT event_time FROM event_log),
 p AS (SELECT LAG(event_time) OVER (ORDER BY event_time) AS gap_start, event_time AS gap_end FROM t)
 SELECT gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) / 1e6 AS gap_seconds
 FROM p WHERE gap_start IS NOT NULL AND epoch_us(gap_end) - epoch_us(gap_start) > 300000000"""
+
+SESSION_FUNNEL_BY_HOUR_SQL = """
+WITH v AS (SELECT session_id, min(event_time) t FROM event_log WHERE event_type = 'product_view' GROUP BY 1),
+c AS (SELECT e.session_id, min(event_time) t FROM event_log e JOIN v USING (session_id)
+      WHERE event_type = 'add_to_cart' AND event_time >= v.t GROUP BY 1),
+o AS (SELECT e.session_id, min(event_time) t FROM event_log e JOIN c USING (session_id)
+      WHERE event_type = 'checkout' AND event_time >= c.t GROUP BY 1),
+p AS (SELECT e.session_id, min(event_time) t FROM event_log e JOIN o USING (session_id)
+      WHERE event_type = 'purchase' AND event_time >= o.t GROUP BY 1)
+SELECT date_trunc('hour', v.t) AS hour, count(*) AS viewed, count(c.t) AS carted, count(o.t) AS checked_out,
+       count(p.t) AS purchased
+FROM v LEFT JOIN c USING (session_id) LEFT JOIN o USING (session_id) LEFT JOIN p USING (session_id) GROUP BY 1
+"""

@@ -11,6 +11,7 @@ CASES = [
     (log_reports.events_per_minute, log_reports.EVENTS_PER_MINUTE_SQL, True),
     (log_reports.log_freshness, log_reports.LOG_FRESHNESS_SQL, False),
     (log_reports.ingest_delay_by_hour, log_reports.INGEST_DELAY_BY_HOUR_SQL, False),
+    (log_reports.session_funnel_by_hour, log_reports.SESSION_FUNNEL_BY_HOUR_SQL, False),
     (log_reports.event_gaps, log_reports.EVENT_GAPS_SQL, False),
     (checks.cross_rollup_totals_check, checks.CROSS_ROLLUP_TOTALS_CHECK_SQL, False),
     (checks.log_rollup_reconciliation, checks.LOG_ROLLUP_RECONCILIATION_SQL, False),
