@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, FloatType, IntegerType, StructField
 
-from eventlens.llm.rows import add_columns
+from eventlens.llm.rows import add_columns, sample
 
 WORD_BUCKETS = 1 << 13
 #: Each statistic is a number from 0 to 1, spread over this many soft steps.
@@ -84,14 +84,13 @@ def score(docs: DataFrame, machine: Machine, text: str = "text") -> DataFrame:
 
 
 def train(labelled: DataFrame, text: str = "text", label: str = "quality", rank: int = 4, epochs: int = 12,
-          max_rows: int = MAX_ROWS, seed: int = 7) -> Machine:
-    """Machine fitted to at most max_rows labelled documents, chosen by the hash of their text.
+          max_rows: int = MAX_ROWS, seed: int = 7, key: str = "doc_id") -> Machine:
+    """Machine fitted to at most max_rows labelled documents, chosen by the hash of their key.
 
     Spark computes the features where the documents are; only they come to the driver, and max_rows
     bounds them. Rows without a label don't count; without any rows every score is 0.5.
     """
-    rows = labelled.filter(F.col(label).isNotNull()).select(text, F.col(label).cast("int").alias("label"))
-    rows = rows.withColumn("h", F.xxhash64(text)).orderBy("h").limit(max_rows)
+    rows = sample(labelled.filter(F.col(label).isNotNull()), max_rows, key).select(text, F.col(label).cast("int").alias("label"))
 
     def prepare():
         def compute(values: pa.Array) -> list:

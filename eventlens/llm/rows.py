@@ -84,6 +84,16 @@ def id_hash(column: str) -> Column:
     return F.crc32(F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary"))
 
 
+def sample(df: DataFrame, n: int, key: str) -> DataFrame:
+    """At most n rows, those with the smallest hashes of a key such as an id.
+
+    Only hashes are sorted, so the chosen keys can be filtered before any text is read or joined.
+    """
+    hashed = F.xxhash64(key)
+    last = df.select(hashed.alias("h")).orderBy("h").limit(n).agg(F.max("h")).first()[0]
+    return df.limit(0) if last is None else df.filter(hashed <= last).limit(n)
+
+
 def cut(df: DataFrame) -> DataFrame:
     """df written to the session's checkpoint folder, so later reads don't compute it again.
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField
 
-from eventlens.llm.rows import add_columns
+from eventlens.llm.rows import add_columns, sample
 
 #: Letters of other scripts that look Latin, and digits read as letters. One, capital i and l look
 #: alike, so all of them become i, in the lexicon too.
@@ -105,14 +105,14 @@ def score(docs: DataFrame, lexicon: Lexicon, text: str = "text") -> DataFrame:
 
 
 def learn(labelled: DataFrame, text: str = "text", label: str = "toxic",
-          exceptions: tuple[str, ...] = EXCEPTIONS) -> Lexicon:
+          exceptions: tuple[str, ...] = EXCEPTIONS, key: str = "doc_id") -> Lexicon:
     """Lexicon from labelled documents; rows without a label or text don't count.
 
     A word beginning enters if it occurs in 1% of the toxic texts at least and 20 times as often
     as in the others. Its weight is the logarithm of that ratio. Among beginnings of the same words, the
     longest one counts. Words that begin like an entry but occur in harmless texts are exceptions.
     """
-    rows = labelled.filter(F.col(label).isNotNull() & F.col(text).isNotNull()).select(text, F.col(label).cast("int").alias("label"))
+    rows = labelled.filter(F.col(label).isNotNull() & F.col(text).isNotNull()).select(text, F.col(label).cast("int").alias("label"), key)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -126,7 +126,7 @@ def learn(labelled: DataFrame, text: str = "text", label: str = "toxic",
                 [pa.array([*words, ""]), pa.array([*(seen[0][w] for w in words), texts[0]], pa.int64()),
                  pa.array([*(seen[1][w] for w in words), texts[1]], pa.int64())], ["word", "clean", "toxic"])
 
-    words = rows.mapInArrow(count, "word string, clean long, toxic long").groupBy("word").agg(
+    words = rows.select(text, "label").mapInArrow(count, "word string, clean long, toxic long").groupBy("word").agg(
         F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).cache()
     try:
         totals = words.filter("word = ''").first()
@@ -148,7 +148,7 @@ def learn(labelled: DataFrame, text: str = "text", label: str = "toxic",
                              if any(r.word.startswith(s) for s in weights))
     finally:
         words.unpersist()
-    return calibrate(rows, text, Lexicon(weights, exceptions + harmless))
+    return calibrate(sample(rows, MAX_CALIBRATION, key), text, Lexicon(weights, exceptions + harmless))
 
 
 def choose_stems(found: dict[str, tuple[int, float]]) -> dict[str, float]:
@@ -165,10 +165,9 @@ def choose_stems(found: dict[str, tuple[int, float]]) -> dict[str, float]:
 
 
 def calibrate(rows: DataFrame, text: str, lexicon: Lexicon) -> Lexicon:
-    """The logistic scale that fits the labels of MAX_CALIBRATION documents, chosen by the hash of their text."""
+    """The logistic scale that fits the labels of a bounded sample of documents."""
     plain = Lexicon(lexicon.weights, lexicon.exceptions, 0.0, 1.0)
-    some = rows.withColumn("h", F.xxhash64(text)).orderBy("h").limit(MAX_CALIBRATION)
-    data = [(r.toxicity, r.label) for r in score(some, plain, text).select("toxicity", "label").collect()]
+    data = [(r.toxicity, r.label) for r in score(rows, plain, text).select("toxicity", "label").collect()]
     p, y = np.array(data).T if data else (np.zeros(0), np.zeros(0))
     x = np.log(np.clip(p, 1e-9, 1 - 1e-9) / (1 - np.clip(p, 1e-9, 1 - 1e-9)))
     if len(set(y)) < 2:
