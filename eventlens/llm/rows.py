@@ -84,14 +84,20 @@ def id_hash(column: str) -> Column:
     return F.crc32(F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary"))
 
 
-def sample(df: DataFrame, n: int, key: str) -> DataFrame:
-    """At most n rows, those with the smallest hashes of a key such as an id.
+def smallest(df: DataFrame, n: int, key: str) -> DataFrame:
+    """The rows with the n smallest hashes of a key such as an id; more only if keys repeat.
 
-    Only hashes are sorted, so the chosen keys can be filtered before any text is read or joined.
+    Only hashes are sorted, so the chosen keys can be filtered before any text is read or joined,
+    and the rows stay spread over the tasks that read them.
     """
     hashed = F.xxhash64(key)
     last = df.select(hashed.alias("h")).orderBy("h").limit(n).agg(F.max("h")).first()[0]
-    return df.limit(0) if last is None else df.filter(hashed <= last).limit(n)
+    return df.limit(0) if last is None else df.filter(hashed <= last)
+
+
+def sample(df: DataFrame, n: int, key: str) -> DataFrame:
+    """At most n rows, those with the smallest hashes of a key."""
+    return smallest(df, n, key).limit(n)
 
 
 def cut(df: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField
 
-from eventlens.llm.rows import add_columns, sample
+from eventlens.llm.rows import add_columns, sample, smallest
 
 #: Letters of other scripts that look Latin, and digits read as letters. One, capital i and l look
 #: alike, so all of them become i, in the lexicon too.
@@ -31,7 +31,8 @@ EXCEPTIONS = ("trash can", "trash bin", "clown fish", "pathetic fallacy")
 #: Lengths of the word beginnings considered, and bounds of what the lexicon may hold.
 STEMS = range(3, 11)
 MAX_CANDIDATES = 50_000
-#: Labelled documents used to fit the scale of the score.
+#: Labelled documents that the lexicon is learned from, and those used to fit the scale of the score.
+MAX_ROWS = 20_000
 MAX_CALIBRATION = 4_000
 
 
@@ -105,14 +106,17 @@ def score(docs: DataFrame, lexicon: Lexicon, text: str = "text") -> DataFrame:
 
 
 def learn(labelled: DataFrame, text: str = "text", label: str = "toxic",
-          exceptions: tuple[str, ...] = EXCEPTIONS, key: str = "doc_id") -> Lexicon:
-    """Lexicon from labelled documents; rows without a label or text don't count.
+          exceptions: tuple[str, ...] = EXCEPTIONS, key: str = "doc_id", max_rows: int = MAX_ROWS) -> Lexicon:
+    """Lexicon from max_rows labelled documents, chosen by the hash of their key.
+
+    Rows without a label don't count; a null text counts as empty.
 
     A word beginning enters if it occurs in 1% of the toxic texts at least and 20 times as often
     as in the others. Its weight is the logarithm of that ratio. Among beginnings of the same words, the
     longest one counts. Words that begin like an entry but occur in harmless texts are exceptions.
     """
-    rows = labelled.filter(F.col(label).isNotNull() & F.col(text).isNotNull()).select(text, F.col(label).cast("int").alias("label"), key)
+    labelled = smallest(labelled.filter(F.col(label).isNotNull()), max_rows, key)
+    rows = labelled.select(F.coalesce(text, F.lit("")).alias(text), F.col(label).cast("int").alias("label"), key)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -12,7 +12,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from eventlens.llm import bpe, decontaminate, hamming, html, language_model, quality, secrets, simhash, token_counts, toxicity
-from eventlens.llm.rows import cut
+from eventlens.llm.rows import cut, smallest
 
 #: Odd texts: null, empty, white space only, signs, other scripts, one endless word, repeated rows.
 ODD = [None, "", " ", "\n\n", "a", "It's 12.5%  of\tit \r\n\r\n all ", "日本語 テスト １２３", "İstanbul ß 😀" * 20, "x" * 9000,
@@ -196,3 +196,10 @@ def test_pairwise_sum_equals_all_pairs():
     i, x = np.array([1, 4, 7, 8]), rng.normal(size=4)
     pairs = sum(m.factors[i[a]] @ m.factors[i[b]] * x[a] * x[b] for a in range(4) for b in range(a))
     assert m.margins(i, x, np.array([4]))[0] == pytest.approx(0.3 + m.linear[i] @ x + pairs)
+
+
+def test_smallest_keeps_the_rows_with_the_smallest_hashes(spark):
+    ids = spark.range(50)
+    found = {r.id for r in smallest(ids, 7, "id").collect()}
+    assert found == {r.id for r in ids.orderBy(F.xxhash64("id")).limit(7).collect()}
+    assert smallest(ids.filter("id < 0"), 7, "id").count() == 0
