@@ -54,7 +54,7 @@ def _number_text(v: Column, field: str) -> Column:
     return F.when(said.try_cast("double") == value, said).otherwise(F.try_variant_get(v, _path(field), "string"))
 
 
-def _read_fields(records: DataFrame) -> DataFrame:
+def _read_fields(records: DataFrame, relaxed: bool = False) -> DataFrame:
     """Add typed payload columns (null when absent) and helper flags to records.
 
     Three steps: parse the JSON once into a VARIANT, take the JSON type of
@@ -79,6 +79,8 @@ def _read_fields(records: DataFrame) -> DataFrame:
 
     pk = kind("price")
     p_number = _is_number(pk)
+    if relaxed:
+        p_number = p_number | ((pk == "STRING") & F.try_variant_get(v, "$.price", "string").rlike(r"^-?[0-9]+(\.[0-9]+)?\z"))
     p_nan_text = (pk == "STRING") & (F.try_variant_get(v, "$.price", "string") == "NaN")
     p_double = F.when(p_number, F.try_variant_get(v, "$.price", "double"))
     p_exact = F.when(p_number, F.try_variant_get(v, "$.price", "decimal(38,18)"))
@@ -91,7 +93,12 @@ def _read_fields(records: DataFrame) -> DataFrame:
     ]
 
     qk = kind("quantity")
-    cols.append(F.when(qk.isin(*_INTEGER_KINDS), F.try_variant_get(v, "$.quantity", "int")).alias("quantity"))
+    quantity = F.when(qk.isin(*_INTEGER_KINDS), F.try_variant_get(v, "$.quantity", "int"))
+    if relaxed:
+        exact = F.try_variant_get(v, "$.quantity", "decimal(38,18)")
+        digits = (qk == "STRING") & F.try_variant_get(v, "$.quantity", "string").rlike(r"^[0-9]+\z")
+        quantity = F.when((_is_number(qk) | digits) & (exact == F.floor(exact)), exact.try_cast("int"))
+    cols.append(quantity.alias("quantity"))
 
     tk = kind("timestamp")
     secs = F.try_variant_get(v, "$.timestamp", "bigint")
@@ -131,9 +138,13 @@ def distinct_messages(records: DataFrame) -> DataFrame:
     return records.select("topic", "partition", "offset", "timestamp", "value").distinct()
 
 
-def check_records(records: DataFrame) -> DataFrame:
-    """Every message with its typed fields, ``errors`` and ``valid``; copies not removed."""
-    df = _read_fields(records)
+def check_records(records: DataFrame, relaxed: bool = False) -> DataFrame:
+    """Every message with its typed fields, ``errors`` and ``valid``; copies not removed.
+
+    relaxed also takes a price written as text (a plain decimal number) and a quantity written as
+    text (digits) or as a number of whole value (2.0).
+    """
+    df = _read_fields(records, relaxed)
     df = df.withColumn("errors", _errors(df))
     df = df.withColumn("valid", F.size("errors") == 0)
     price = F.when(F.col("valid"), round_cents(F.col("_price_exact")).cast(S.PRICE))

@@ -10,7 +10,6 @@ through Spark's own overwrite of date partitions.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +17,8 @@ from pyspark.sql import functions as F
 
 from eventlens import config as C
 from eventlens.functions.timecols import instant, ts_lit
-from eventlens.schema import DATE_PARTITION, STORED_TABLES, TABLE_SCHEMAS, TABLE_TIME_COLUMN
-from eventlens.sources.tables import is_partitioned, read_table, table_path
+from eventlens.schema import DATE_PARTITION, STORED_TABLES, TABLE_TIME_COLUMN
+from eventlens.sources.tables import drop_dates, is_partitioned, read_table, table_path
 
 
 def cutoff_of(retention_days: int, as_of) -> dt.datetime:
@@ -42,31 +41,6 @@ def retention_preview(spark: SparkSession, root: str, retention_days: int = C.RE
     return reduce(DataFrame.unionByName, parts)
 
 
-def _drop_partitions(spark: SparkSession, path: str, name: str, days) -> None:
-    """Remove whole date partitions with Spark SQL's static-partition INSERT OVERWRITE of no rows.
-
-    The table is registered for the duration as an external catalog table over
-    its own folder (dropping it afterwards keeps the data); overwriting a
-    static partition with an empty result makes Spark delete that partition.
-    """
-    if not days:
-        return
-    tag = uuid.uuid4().hex[:12]
-    table, empty = f"eventlens_retention_{tag}", f"eventlens_retention_empty_{tag}"
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in TABLE_SCHEMAS[name].fields)
-    spark.sql(f"CREATE TABLE {table} ({cols}, `{DATE_PARTITION}` DATE) USING parquet "
-              f"PARTITIONED BY (`{DATE_PARTITION}`) LOCATION '{path}'")
-    try:
-        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
-        spark.createDataFrame([], TABLE_SCHEMAS[name]).createOrReplaceTempView(empty)
-        for day in days:
-            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (`{DATE_PARTITION}` = DATE'{day.isoformat()}') "
-                      f"SELECT * FROM {empty}")
-    finally:
-        spark.catalog.dropTempView(empty)
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
-
-
 def purge_expired(spark: SparkSession, root: str, retention_days: int = C.RETENTION_DAYS,
                   as_of=C.REPORT_AS_OF) -> DataFrame:
     """Delete expired rows from all five tables; returns (table_name, deleted_rows), zeros included.
@@ -105,7 +79,7 @@ def purge_expired(spark: SparkSession, root: str, retention_days: int = C.RETENT
                  .option("partitionOverwriteMode", "dynamic").partitionBy(DATE_PARTITION).parquet(path))
             else:
                 emptied.append(day)
-        _drop_partitions(spark, path, name, emptied)
+        drop_dates(spark, path, name, emptied)
     rows = [(name, int(counts[name])) for name in STORED_TABLES]
     return spark.createDataFrame(rows, "table_name string, deleted_rows bigint")
 

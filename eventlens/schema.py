@@ -88,6 +88,7 @@ METRIC_SAMPLES = T.StructType([
 
 TABLE_SCHEMAS = {
     "event_records": RECORDS,
+    "event_rejects": T.StructType([*RECORDS.fields, T.StructField("errors", T.ArrayType(T.StringType()))]),
     "event_log": EVENT_LOG,
     "sales_by_category": SALES_BY_CATEGORY,
     "sales_by_country": SALES_BY_COUNTRY,
@@ -105,6 +106,8 @@ TABLE_KEYS = {
     "event_type_counts": ("window_start", "event_type"),
 }
 TABLE_TIME_COLUMN = {
+    "event_records": "timestamp",
+    "event_rejects": "timestamp",
     "event_log": "event_time",
     "sales_by_category": "window_start",
     "sales_by_country": "window_start",

@@ -10,6 +10,8 @@ an export, reads the same way without the partition column.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -125,6 +127,31 @@ def _replace_dates(rows: DataFrame, name: str, path: str) -> None:
     fs.delete(p, True)
 
 
+def drop_dates(spark: SparkSession, path: str, name: str, days) -> None:
+    """Remove whole date partitions with Spark SQL's static-partition INSERT OVERWRITE of no rows.
+
+    The table is registered for the duration as an external catalog table over
+    its own folder (dropping it afterwards keeps the data); overwriting a
+    static partition with an empty result makes Spark delete that partition.
+    """
+    if not days:
+        return
+    tag = uuid.uuid4().hex[:12]
+    table, empty = f"eventlens_{tag}", f"eventlens_empty_{tag}"
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in TABLE_SCHEMAS[name].fields)
+    spark.sql(f"CREATE TABLE {table} ({cols}, `{DATE_PARTITION}` DATE) USING parquet "
+              f"PARTITIONED BY (`{DATE_PARTITION}`) LOCATION '{path}'")
+    try:
+        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+        spark.createDataFrame([], TABLE_SCHEMAS[name]).createOrReplaceTempView(empty)
+        for day in days:
+            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (`{DATE_PARTITION}` = DATE'{day.isoformat()}') "
+                      f"SELECT * FROM {empty}")
+    finally:
+        spark.catalog.dropTempView(empty)
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+
 def upsert(spark: SparkSession, batch: DataFrame, root: str, name: str) -> int:
     """Merge rows into a table on its key: new keys are inserted, existing keys replaced.
 
@@ -152,14 +179,52 @@ def upsert(spark: SparkSession, batch: DataFrame, root: str, name: str) -> int:
     return len(dates)
 
 
-def compact(spark: SparkSession, root: str, name: str, dates) -> int:
-    """Rewrite the given date partitions of a table into fewer, larger files; rows are unchanged.
+@contextmanager
+def only_writer(spark: SparkSession, root: str, name: str) -> Iterator[None]:
+    """Holds a lock file beside the table, so that a second job that asks for it is refused.
+
+    After a crash the file stays; delete it once no job is running. Streaming ingest doesn't take
+    the lock: pause it while stored rows are rewritten.
+    """
+    fs, lock = _fs_status(spark, f"{table_path(root, name)}.lock")
+    if not fs.createNewFile(lock):
+        raise RuntimeError(f"another job is changing {name}: {lock} exists")
+    try:
+        yield
+    finally:
+        fs.delete(lock, False)
+
+
+def delete_rows(marked: DataFrame, root: str, name: str) -> tuple[int, int]:
+    """Remove the stored rows that marked, the table with a boolean column gone, says; returns (deleted, kept).
 
-    Streaming appends leave many small files per date (one set per micro-batch);
-    this folds them together. The partitions are read, range-partitioned on
-    (date, time) so adaptive execution sizes the output files, staged, and
-    written back with dynamic partition overwrite. Returns the number of
-    dates rewritten. One writer per table at a time.
+    Only dates that hold such rows are rewritten; a null mark keeps the row.
+    """
+    spark, path = marked.sparkSession, table_path(root, name)
+    if not is_partitioned(spark, path):
+        raise ValueError(f"{path} is not a date-partitioned table")
+    marked = marked.withColumn("gone", F.coalesce("gone", F.lit(False)))
+    dates = marked.groupBy(DATE_PARTITION).agg(F.count_if("gone").alias("gone"), F.count_if(~F.col("gone")).alias("kept")).collect()
+    trimmed = [r[DATE_PARTITION] for r in dates if r.gone and r.kept]
+    if trimmed:
+        _replace_dates(marked.filter(~F.col("gone") & F.col(DATE_PARTITION).isin(trimmed)).drop("gone"), name, path)
+    drop_dates(spark, path, name, [r[DATE_PARTITION] for r in dates if r.gone and not r.kept])
+    return sum(r.gone for r in dates), sum(r.kept for r in dates)
+
+
+def date_files(table: DataFrame) -> DataFrame:
+    """Rows, data files and bytes of each date of a stored table."""
+    files = table.groupBy(DATE_PARTITION, F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("size"))
+    return files.agg(F.count("*").alias("rows")).groupBy(DATE_PARTITION).agg(
+        F.sum("rows").alias("rows"), F.count("*").alias("files"), F.sum("size").alias("bytes"))
+
+
+def compact(spark: SparkSession, root: str, name: str, dates, target_size: int = 128 << 20) -> int:
+    """Rewrite the given date partitions into one file per full target_size bytes (one at least).
+
+    The rows are staged under the checkpoint folder and counted before the old files go; if
+    the replacement fails halfway, the staged copy stays there. Returns the number of dates
+    rewritten. One writer per table at a time.
     """
     ensure_utc(spark)
     dates = sorted(set(dates))
@@ -169,5 +234,15 @@ def compact(spark: SparkSession, root: str, name: str, dates) -> int:
     if not is_partitioned(spark, path):
         raise ValueError(f"{path} is not a date-partitioned table")
     rows = read_table(spark, root, name).filter(F.col(DATE_PARTITION).isin(dates))
-    _replace_dates(rows, name, path)
+    staging = f"{checkpoint_root(spark)}/compact-{uuid.uuid4().hex}"
+    _by_date(rows, name).write.partitionBy(DATE_PARTITION).parquet(staging)
+    staged = spark.read.schema(rows.schema).parquet(staging)
+    if staged.count() != read_table(spark, root, name).filter(F.col(DATE_PARTITION).isin(dates)).count():
+        raise RuntimeError(f"{path} changed while it was compacted; nothing was replaced")
+    slots = date_files(staged).select(DATE_PARTITION, F.greatest(F.lit(1), F.floor(F.col("bytes") / target_size)).alias("slots"))
+    slot = F.pmod(F.xxhash64(TABLE_TIME_COLUMN[name], *TABLE_KEYS.get(name, ())), F.col("slots"))
+    (staged.join(slots, DATE_PARTITION).withColumn("slot", slot).repartition(DATE_PARTITION, "slot").select(*rows.columns)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DATE_PARTITION).parquet(path))
+    fs, p = _fs_status(spark, staging)
+    fs.delete(p, True)
     return len(dates)
