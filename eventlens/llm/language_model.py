@@ -21,10 +21,12 @@ from pyspark.sql.types import StructType
 from eventlens.llm.rows import chunks
 
 MAX_DEPTH = 3
-#: Least shares of all tokens: of words whose counts every task gets, and of sequences in the tree.
-#: There can't be more than 1 / share of either, which bounds what is sent to the tasks.
+#: Least share of all tokens of words whose counts every task gets. There can't be more than 1 / share.
 WORD_SHARE = 2e-6
-TREE_SHARE = 1e-5
+#: Sequences of one length in the tree, at most, for each unit of the fourth root of all tokens. So the
+#: tree grows with the corpus, twofold for 16 times the text, and can still be sent to every task:
+#: 16 trillion tokens give 6 million sequences at most.
+TREE_SIZE = 3000
 #: Taken off each count, for words not yet seen after a context.
 DISCOUNT = 0.5
 
@@ -123,21 +125,22 @@ def word_counts(texts: DataFrame) -> DataFrame:
 
 
 def learn(texts: DataFrame, counts: DataFrame, max_depth: int = MAX_DEPTH, word_share: float = WORD_SHARE,
-          tree_share: float = TREE_SHARE) -> Tree:
+          tree_size: float = TREE_SIZE) -> Tree:
     """Tree over the one column of texts, whose word_counts are given.
 
     Sequences are counted exactly, one word longer each time, among those whose shorter forms are
-    frequent. Only they reach the driver.
+    frequent. Only they reach the driver: tree_size times the fourth root of all tokens at most.
     """
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    least = max(2.0, total**0.75 / tree_size)
     often = counts.filter((F.col("n") >= word_share * total) & (F.col("word") != "")).orderBy(F.desc("n"), "word").toArrow()
     ends = counts.filter("word = ''").select("n").first()
     n = np.r_[ends.n if ends else 0, often["n"].to_numpy()].astype(np.int64)
-    in_tree = 1 + int((n[1:] >= max(2, tree_share * total)).sum())
+    in_tree = 1 + int((n[1:] >= least).sum())
     tree = Tree(total, distinct, often["word"].combine_chunks().cast(pa.string()), [])
     tree.levels.append(Level(np.arange(in_tree), n, np.zeros(0, np.int64), (n + 1) / 10**tree.rest))
     for depth in range(1, max_depth + 1):
-        longer = _count_longer(texts, tree).filter(F.col("n") >= max(2, tree_share * total)).toArrow()
+        longer = _count_longer(texts, tree).filter(F.col("n") >= least).toArrow()
         order = np.argsort(longer["key"].to_numpy())
         keys, n = longer["key"].to_numpy()[order], longer["n"].to_numpy()[order]
         tree.levels.append(_grow(tree, keys.astype(np.int64), n.astype(np.int64)))

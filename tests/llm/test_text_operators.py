@@ -136,6 +136,17 @@ def test_suffix_tree_chances_add_up_and_beat_single_words(spark, odd):
     assert len(rows) == len(ODD) + 1 and min(r.n_tokens for r in rows) == 1 and all(r.score < 0 for r in rows)
 
 
+def test_suffix_tree_grows_with_the_corpus(spark):
+    sizes = []
+    for n in (500, 4000):
+        picks = np.random.default_rng(3).zipf(1.3, (n, 50)) % 500
+        texts = spark.createDataFrame([(" ".join(f"w{x}" for x in row),) for row in picks], "text string")
+        tree = language_model.learn(texts, cut(language_model.word_counts(texts)), tree_size=40)
+        assert all(len(level.keys) <= 1 + 40 * tree.total**0.25 for level in tree.levels)
+        sizes.append(sum(len(level.keys) for level in tree.levels))
+    assert sizes[1] > 1.3 * sizes[0]
+
+
 def test_secrets_by_form_and_by_entropy(odd):
     """Credentials here are made up for the test."""
     allow = re.compile("|".join(f"(?:{x})" for x in secrets.ALLOW))
