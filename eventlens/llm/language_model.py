@@ -32,6 +32,7 @@ DISCOUNT = 0.5
 
 _BITS = 20
 _END = 0
+#: Text bytes counted at once; more of them leave fewer rows to shuffle.
 _CHUNK = 16 << 20
 
 
@@ -150,10 +151,14 @@ def learn(texts: DataFrame, counts: DataFrame, max_depth: int = MAX_DEPTH, word_
     return tree
 
 
+def _keys_only(tree: Tree) -> list[Level]:
+    """What trace needs of the tree, to send no more to the tasks."""
+    return [Level(x.keys, *[np.zeros(0)] * 3) for x in tree.levels]
+
+
 def _count_longer(texts: DataFrame, tree: Tree) -> DataFrame:
     """Counts of all sequences that continue one of the last level by a word of the tree."""
-    levels, words, size = tree.levels, tree.words, len(tree.levels[0].keys)
-    slim = [Level(x.keys, *[np.zeros(0)] * 3) for x in levels]
+    slim, words, size = _keys_only(tree), tree.words, len(tree.levels[0].keys)
 
     def count(values: pa.Array) -> pa.RecordBatch:
         ids = _ids(values, words)[0]
@@ -198,9 +203,9 @@ def score(docs: DataFrame, tree: Tree, counts: DataFrame, id: str = "doc_id", te
     what is set aside for unknown words. A null or empty text is one end. Words too rare to be sent
     to every task get their counts by a join.
     """
-    levels, words, rest = tree.levels, tree.words, tree.rest
-    single, longest = np.log10(levels[0].counts + 1) - rest, [np.log10(x.chance) for x in levels[1:]]
-    fallback, seen = [x.fallback for x in levels], levels[0].counts > 0
+    levels, words, rest = _keys_only(tree), tree.words, tree.rest
+    single, longest = np.log10(tree.levels[0].counts + 1) - rest, [np.log10(x.chance) for x in tree.levels[1:]]
+    fallback, seen = [x.fallback for x in tree.levels], tree.levels[0].counts > 0
 
     def measure(values: pa.Array, rows: pa.Array, names: pa.Array) -> list[pa.Array]:
         ids, lengths, codes, own = _ids(values, words)
@@ -237,7 +242,7 @@ def score(docs: DataFrame, tree: Tree, counts: DataFrame, id: str = "doc_id", te
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in chunks(batch, 0, _CHUNK):
+            for part in chunks(batch, 0):
                 yield pa.RecordBatch.from_arrays(measure(*part.columns), columns)
 
     numbered = docs.select(F.col(text).alias("text"), F.monotonically_increasing_id().alias("row"), F.col(id).alias("id"))
