@@ -9,6 +9,7 @@ The summary grows with the time span, not with the data volume.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -29,13 +30,15 @@ def page_of(ts: Column, seconds: int) -> Column:
 
 def quantile_pages(df: DataFrame, key: Column, pages: int, page_col: str = "_page",
                    accuracy: int = 10000, bounds_from: Column | None = None,
-                   source: DataFrame | None = None) -> DataFrame:
+                   source: DataFrame | None = None, ties: Sequence[Column] = ()) -> DataFrame:
     """Split rows into about ``pages`` ordered pages of similar size by quantiles of a numeric key.
 
     Boundaries come from ``percentile_approx`` (one small list on the driver),
     so pages stay balanced even when one time bucket holds a large share of
-    the rows, and the page of a row is a deterministic function of its key:
-    rows with equal keys share a page and recomputation gives the same pages.
+    the rows, and the page of a row is a deterministic function of its values:
+    recomputation gives the same pages. Rows with equal keys share a page,
+    unless there are enough of them to fill several: those are split by
+    ``ties``, columns that must not decrease along the order of equal keys.
     The boundaries may be taken from a cheaper ``source`` frame holding the
     same key values (``bounds_from`` over ``source``), such as the raw input
     before an expensive parse.
@@ -43,11 +46,16 @@ def quantile_pages(df: DataFrame, key: Column, pages: int, page_col: str = "_pag
     probs = [i / pages for i in range(1, pages)]
     src, col = (source, bounds_from) if source is not None else (df, key)
     bounds = src.select(F.percentile_approx(col, probs, accuracy)).first()[0] if probs else None
-    bounds = sorted(set(b for b in (bounds or []) if b is not None))
-    if not bounds:
+    times = Counter(b for b in (bounds or []) if b is not None)
+    if not times:
         return df.withColumn(page_col, F.lit(0).cast("long"))
-    edges = F.array(*[F.lit(b) for b in bounds])
-    return df.withColumn(page_col, F.size(F.filter(edges, lambda b: b <= key)).cast("long"))
+    edges = F.array(*[F.lit(b) for b in sorted(times)])
+    page = F.size(F.filter(edges, lambda b: b <= key)).cast("long")
+    full = [b for b, n in times.items() if n > 1]
+    if ties and full:
+        split = key.isin(full)
+        page = F.struct(page, ~split, *(F.when(split, t) for t in ties))
+    return df.withColumn(page_col, page)
 
 
 def previous_row(df: DataFrame, order_cols: Sequence[str], value_cols: Sequence[str], page_col: str,
@@ -76,14 +84,17 @@ def running_max_before(df: DataFrame, order_cols: Sequence[str], value: Column,
                        out_col: str, partition_cols: Sequence[str] = ()) -> DataFrame:
     """Add out_col: the greatest value over the rows strictly before each row in order.
 
-    Nulls are ignored; the result is null when no earlier row has a value.
+    Nulls are ignored; the result is null when no earlier row has a value. The
+    page summary takes its maximum over whole rows, so both readers of df need
+    the same columns and Spark computes and shuffles df once for the two.
     """
     parts = list(partition_cols)
-    df = df.withColumn("_seq_v", value)
+    df = df.withColumn("_seq_v", value).repartition(*parts, page_col)
+    rest = [c for c in df.columns if c != "_seq_v"]
     w_in = (Window.partitionBy(*parts, page_col).orderBy(*order_cols)
             .rowsBetween(Window.unboundedPreceding, -1))
     inner = df.withColumn("_seq_in", F.max("_seq_v").over(w_in))
-    pages = df.groupBy(*parts, page_col).agg(F.max("_seq_v").alias("_seq_pmax"))
+    pages = df.groupBy(*parts, page_col).agg(F.max(F.struct("_seq_v", *rest))["_seq_v"].alias("_seq_pmax"))
     w_pg = Window.partitionBy(*parts).orderBy(page_col).rowsBetween(Window.unboundedPreceding, -1)
     pages = pages.withColumn("_seq_carry", F.max("_seq_pmax").over(w_pg)).drop("_seq_pmax")
     out = _with_pages(inner, pages, [*parts, page_col])

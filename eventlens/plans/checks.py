@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from eventlens import config as C
 from eventlens import schema as S
 from eventlens.functions.money import average_cents
-from eventlens.functions.timecols import between, floor_to
+from eventlens.functions.timecols import between, floor_to, since
 from eventlens.operators.rollups import sales_by_category
 from eventlens.sources.tables import read_table
 
@@ -25,7 +25,6 @@ DOMAINS = {
     "event_type_counts": ("event_type", C.EVENT_TYPES),
 }
 
-
 def cross_rollup_totals_check(spark: SparkSession, root: str) -> DataFrame:
     """Windows where the category and country rollups disagree on revenue or orders."""
     def side(table, is_cat):
@@ -52,8 +51,10 @@ def log_rollup_reconciliation(spark: SparkSession, root: str, start=C.LOG_FROM,
     """1-minute (window_start, event_type) keys where stored counts and log counts differ.
 
     stored_count comes from event_type_counts rows lasting exactly one minute;
-    log_count from the log (reduced per minute and type before the shuffle).
-    A missing side is null and counts as a difference; difference treats nulls as 0.
+    log_count from the log (reduced per minute and type before the shuffle). A
+    stored window that doesn't start on a whole minute is compared with the events
+    of its own 60 seconds. A missing side is null and counts as a difference;
+    difference treats nulls as 0.
     """
     stored = between(read_table(spark, root, "event_type_counts"), "window_start", start, end)
     one_minute = (F.unix_micros("window_end") - F.unix_micros("window_start")) == F.lit(60_000_000)
@@ -63,7 +64,16 @@ def log_rollup_reconciliation(spark: SparkSession, root: str, start=C.LOG_FROM,
     counted = (log.groupBy(floor_to(F.col("event_time"), 60).alias("window_start"), "event_type")
                .agg(F.count(F.lit(1)).alias("n"))
                .select("window_start", "event_type", F.lit(False).alias("is_stored"), "n"))
-    g = (stored.unionByName(counted).groupBy("window_start", "event_type")
+    minute = F.expr("INTERVAL 1 MINUTE")
+    own_start = floor_to(F.col("window_start"), 60)
+    shifted = (stored.filter(own_start != F.col("window_start")).select("window_start", "event_type").distinct()
+               .withColumn("minute", F.explode(F.array(own_start, own_start + minute))))
+    near = since(read_table(spark, root, "event_log"), "event_time", start).select(
+        "event_type", "event_time", floor_to(F.col("event_time"), 60).alias("minute"))
+    within = (F.col("event_time") >= F.col("window_start")) & (F.col("event_time") < F.col("window_start") + minute)
+    moved = (near.join(shifted, ["minute", "event_type"]).filter(within).groupBy("window_start", "event_type")
+             .agg(F.count(F.lit(1)).alias("n")).select("window_start", "event_type", F.lit(False).alias("is_stored"), "n"))
+    g = (stored.unionByName(counted).unionByName(moved).groupBy("window_start", "event_type")
          .agg(F.max(F.when(F.col("is_stored"), F.col("n"))).alias("stored_count"),
               F.max(F.when(~F.col("is_stored"), F.col("n"))).alias("log_count")))
     diff = F.coalesce(F.col("stored_count"), F.lit(0)) - F.coalesce(F.col("log_count"), F.lit(0))
@@ -149,6 +159,12 @@ l AS (
   SELECT to_timestamp((epoch_us(event_time) // 60000000) * 60) AS window_start, event_type, COUNT(*) AS n
   FROM event_log
   WHERE event_time >= TIMESTAMPTZ '2026-11-01 00:00:00+00' AND event_time < TIMESTAMPTZ '2026-12-01 00:00:00+00'
+  GROUP BY 1, 2
+  UNION ALL
+  SELECT w.window_start, w.event_type, COUNT(*) AS n
+  FROM (SELECT DISTINCT window_start, event_type FROM s WHERE epoch_us(window_start) % 60000000 <> 0) AS w
+  JOIN event_log AS e ON e.event_type = w.event_type AND e.event_time >= w.window_start
+    AND e.event_time < w.window_start + INTERVAL 1 MINUTE
   GROUP BY 1, 2)
 SELECT COALESCE(s.window_start, l.window_start) AS window_start, COALESCE(s.event_type, l.event_type) AS event_type,
        s.n AS stored_count, CAST(l.n AS BIGINT) AS log_count,

@@ -12,11 +12,11 @@ TABLES = ("event_log", "event_records", "sales_by_category", "sales_by_country",
           "device_stats", "event_type_counts", "metric_samples")
 
 
-def duck(sf_dir: str) -> duckdb.DuckDBPyConnection:
+def duck(sf_dir: str, tables: tuple[str, ...] = TABLES, files: str = "") -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf_dir}/{t}.parquet')")
+    for t in tables:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf_dir}/{t}.parquet{files and '/' + files}')")
     return con
 
 

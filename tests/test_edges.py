@@ -6,9 +6,11 @@ from decimal import Decimal
 import pytest
 
 from eventlens.plans import reports
+from eventlens.plans.checks import LOG_ROLLUP_RECONCILIATION_SQL, log_rollup_reconciliation
 from eventlens.plans.publish import encode_events, send_events
-from eventlens.schema import EVENT_LOG, SALES_BY_CATEGORY, SALES_BY_COUNTRY
+from eventlens.schema import EVENT_LOG, EVENT_TYPE_COUNTS, SALES_BY_CATEGORY, SALES_BY_COUNTRY
 from eventlens.sources import tables as TB
+from tests.compare import assert_same, duck
 from tests.helpers import fresh_dir
 
 UTC = dt.timezone.utc
@@ -65,3 +67,18 @@ def test_unrouted_events_do_not_stop_the_others(spark):
     assert {(r.event_type, r.topic, r.sent, r.refused) for r in report.collect()} == {
         ("review", "notifications", 2, 0), ("checkout", "orders", 1, 0), ("wishlist", None, 0, 3)}
     assert {r.event_id for r in spark.read.parquet(out).collect()} == {"review-0", "review-1", "checkout-0"}
+
+
+def test_reconciliation_counts_the_events_of_a_window_that_starts_within_a_minute(spark):
+    root = fresh_dir()
+    start = dt.datetime(2026, 11, 10, 9, 0, 30, tzinfo=UTC)
+    event = dict.fromkeys(EVENT_LOG.names, "x") | {"event_type": "login", "price": Decimal(1), "quantity": 1}
+    times = [start + dt.timedelta(seconds=s) for s in (-1, 0, 29, 30, 59, 60)]
+    spark.createDataFrame([tuple((event | {"event_time": t, "ingested_at": t})[c] for c in EVENT_LOG.names) for t in times],
+                          EVENT_LOG).write.parquet(TB.table_path(root, "event_log"))
+    spark.createDataFrame([(start, start + dt.timedelta(minutes=1), "login", 5, start)],
+                          EVENT_TYPE_COUNTS).write.parquet(TB.table_path(root, "event_type_counts"))
+    found = log_rollup_reconciliation(spark, root)
+    rows = {(r.stored_count, r.log_count, r.difference) for r in found.collect()}
+    assert rows == {(5, 4, 1), (None, 3, -3)}  # the shifted window, and two whole minutes that aren't stored
+    assert_same(found, duck(root, ("event_log", "event_type_counts"), "*.parquet"), LOG_ROLLUP_RECONCILIATION_SQL)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.money import average_cents
 from eventlens.operators import alerts as A
 from eventlens.operators import parse as P
-from eventlens.operators.sequence import previous_row, running_max_before
+from eventlens.operators.sequence import previous_row, quantile_pages, running_max_before
 from eventlens.plans import monitoring
 from eventlens.plans.publish import encode_events
 from eventlens.schema import METRIC_SAMPLES
@@ -86,8 +86,6 @@ def test_generator_ignores_partitioning_and_round_trips(spark):
 
 
 def test_quantile_pages_split_a_hot_minute_and_keep_the_scan_exact(spark):
-    from eventlens.operators.sequence import quantile_pages
-
     rnd = random.Random(11)
     base = 1_800_000_000_000_000
     keys = [base + rnd.randint(0, 86_400_000_000) for _ in range(600)]
@@ -158,3 +156,16 @@ def test_published_messages_read_back_as_the_stored_events(spark, sf0001):
     routed = log.join(msgs.select("event_id"), "event_id", "left_semi").select(*cols)
     assert parsed.count() == msgs.count()
     assert sorted(parsed.collect()) == sorted(routed.collect())
+
+
+def test_an_instant_that_fills_pages_is_split_by_ties(spark):
+    rows = [(100 if i % 3 else i, i % 4, i, (i * 7919) % 1000) for i in range(600)]
+    df = spark.createDataFrame(rows, "k long, part int, offset long, v long")
+    paged = quantile_pages(df, F.col("k"), 8, ties=[F.col("part"), F.floor(F.col("offset") / 50)])
+    assert max(r["count"] for r in paged.groupBy("_page").count().collect()) <= 150
+    got = {r.offset: r.m for r in running_max_before(paged, ["k", "part", "offset"], F.col("v"), "_page", "m").collect()}
+    best, want = None, {}
+    for _, _, offset, v in sorted(rows):
+        want[offset] = best
+        best = v if best is None else max(best, v)
+    assert got == want
