@@ -3,56 +3,55 @@
 The tree holds contexts of up to MAX_DEPTH words. A context is a state of its own only if the words
 that follow it diverge enough from those that follow its shorter form. A word is scored by the
 longest state that ends before it; words not listed there fall back to the next shorter state.
+
+The tree is kept in tables, as it grows with the corpus. Words and sequences of words go by 64-bit
+hashes. A score is a sum over all sequences in a text: each adds what it changes in the score that
+its shorter forms give, so a single join of sequences with their weights scores all texts.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pandas.util import hash_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
-from eventlens.llm.rows import chunks
+from eventlens.llm.rows import chunks, cut
 
 MAX_DEPTH = 3
-#: Least share of all tokens of words whose counts every task gets. There can't be more than 1 / share.
-WORD_SHARE = 2e-6
-#: Sequences of one length in the tree, at most, for each unit of the fourth root of all tokens. So the
-#: tree grows with the corpus, twofold for 16 times the text, and can still be sent to every task:
-#: 16 trillion tokens give 6 million sequences at most.
-TREE_SIZE = 3000
+#: Times a sequence has to occur to be listed after its context, whatever the size of the corpus.
+LEAST = 2
+#: Sequences with at least this share of all tokens are scored inside the tasks that read the texts,
+#: all others by a join. So no key of the join is frequent, and each task gets 1 / share of each length at most.
+HOT_SHARE = 2e-6
 #: Taken off each count, for words not yet seen after a context.
 DISCOUNT = 0.5
 
-_BITS = 20
-_END = 0
+_END = hash_array(np.array([""], object), categorize=False)[0]
 #: Text bytes counted at once; more of them leave fewer rows to shuffle.
-_CHUNK = 16 << 20
-
-
-@dataclass
-class Level:
-    """Sequences of one length: key is the index of the sequence without its last word, then that word."""
-
-    keys: np.ndarray
-    counts: np.ndarray
-    suffix: np.ndarray  # index, one level up, of the sequence without its first word
-    chance: np.ndarray  # of the last word after the others
-    fallback: np.ndarray = field(default_factory=lambda: np.zeros(0))  # log10 factor when a next word isn't listed
+_CHUNK = 8 << 20
+#: Marks for keys take 2**_SLOT_BITS numbers of 64 bits at most.
+_SLOT_BITS = 22
+#: Lowest bits of a key that the first count of sequences leaves out.
+_PART = 24
 
 
 @dataclass
 class Tree:
     total: int
     distinct: int
-    words: pa.Array  # frequent words; word i has id i + 1, and 0 is the end of a text
-    levels: list[Level]
+    #: For sequences of 2, 3, ... words: key, context (the key without the last word), n, and the chance
+    #: of the last word after the others.
+    levels: list[DataFrame]
+    #: What each sequence adds to the scores: key, n, known, base and tree.
+    weights: DataFrame
 
     @property
     def rest(self) -> float:
@@ -60,7 +59,7 @@ class Tree:
         return math.log10(self.total + self.distinct + 1)
 
 
-def stream(values: pa.Array, words: pa.Array | None = None) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+def stream(values: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """Word codes of all texts, in order, the number of words of each, and the distinct words.
 
     A-Z are lower-cased; words end at ASCII white space.
@@ -74,35 +73,52 @@ def stream(values: pa.Array, words: pa.Array | None = None) -> tuple[np.ndarray,
     return coded.indices.to_numpy(zero_copy_only=False), lengths, coded.dictionary
 
 
-def with_ends(ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """ids with _END before the first text and after each."""
-    out = np.full(len(ids) + len(lengths) + 1, _END, np.int64)
-    ends = np.cumsum(lengths + 1)
-    inside = np.ones(len(out), bool)
-    inside[0] = False
-    inside[ends] = False
-    out[inside] = ids
-    return out
+def word_keys(words: pa.Array) -> np.ndarray:
+    return hash_array(words.to_numpy(zero_copy_only=False).astype(object), categorize=False)
 
 
-def trace(ids: np.ndarray, levels: list[Level]) -> list[np.ndarray]:
-    """For each level, the index of the sequence that ends at each position, -1 if it isn't in the tree."""
-    found = [np.where(ids < len(levels[0].keys), ids, -1)]
-    for level in levels[1:]:
-        keys, at = _next_keys(found[-1], ids, first=len(found) == 1)
-        index = np.full(len(ids), -1, np.int64)
-        if len(level.keys) and len(keys):
-            place = np.minimum(np.searchsorted(level.keys, keys), len(level.keys) - 1)
-            index[at] = np.where(level.keys[place] == keys, place, -1)
-        found.append(index)
-    return found
+def sequences(values: pa.Array, longest: int) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
+    """For 1, 2, ... words: the key of the sequence that ends at each place, and whether there is one; and the texts' lengths.
+
+    Places are the words of all texts with an end before the first text and after each. A sequence
+    may start with the end before its text and close with the end after it, but holds none inside.
+    """
+    codes, lengths, words = stream(values)
+    own = np.full(len(codes) + len(lengths) + 1, _END, np.uint64)
+    inside = np.ones(len(own), bool)
+    inside[np.r_[0, np.cumsum(lengths + 1)]] = False
+    own[inside] = word_keys(words)[codes]
+    there = np.arange(len(own)) > 0
+    found = [(own, there)]
+    for k in range(1, longest):
+        mixed = found[-1][0][:-1] * np.uint64(0x9E3779B97F4A7C15)
+        mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+        if k > 1:
+            there = there.copy()
+            there[k - 1 :] &= inside[: len(own) - k + 1]
+        found.append((np.r_[own[:1], mixed + own[1:]], there))
+    return found, lengths
+
+
+def _long(keys: np.ndarray) -> pa.Array:
+    return pa.array(keys.view(np.int64))
+
+
+def _marks(keys: DataFrame, total: int, low: int = 0) -> np.ndarray:
+    """Bits that tell which keys can't be among the given ones, whose lowest bits don't count.
+
+    About one bit for each of all tokens, up to a fixed size; beyond it, fewer keys are ruled out.
+    """
+    size = min(_SLOT_BITS, max(4, total.bit_length() - 6))
+    slots = keys.groupBy(F.shiftrightunsigned("key", 64 - size).alias("slot")).agg(
+        F.expr(f"bit_or(shiftleft(1L, cast(shiftright(key, {low}) & 63 AS int)))").alias("bits")).toArrow()
+    marks = np.zeros(1 << size, np.uint64)
+    marks[slots["slot"].to_numpy()] = slots["bits"].to_numpy().astype(np.int64).view(np.uint64)
+    return marks
 
 
-def _next_keys(index: np.ndarray, ids: np.ndarray, first: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Keys one word longer, and where they end. Only a single _END, as the start of a text, goes on."""
-    before = index[:-1]
-    at = np.flatnonzero((before >= 0) & (first | (ids[:-1] != _END))) + 1
-    return index[at - 1] << _BITS | ids[at], at
+def _marked(marks: np.ndarray, keys: np.ndarray, low: int = 0) -> np.ndarray:
+    return (marks[keys >> np.uint64(65 - len(marks).bit_length())] >> (keys >> np.uint64(low) & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
 def _each(values: DataFrame, compute: Callable[[pa.Array], pa.RecordBatch], schema: str) -> DataFrame:
@@ -115,143 +131,145 @@ def _each(values: DataFrame, compute: Callable[[pa.Array], pa.RecordBatch], sche
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
-    """(word, n) over all texts; the empty word counts their ends."""
+    """(word, key, n) over all texts; the empty word counts their ends."""
 
     def count(values: pa.Array) -> pa.RecordBatch:
         codes, lengths, words = stream(values)
         n = np.r_[len(lengths), np.bincount(codes, minlength=len(words))]
-        return pa.RecordBatch.from_arrays([pa.concat_arrays([pa.array([""]), words]), pa.array(n)], ["word", "n"])
+        words = pa.concat_arrays([pa.array([""]), words])
+        return pa.RecordBatch.from_arrays([words, _long(word_keys(words)), pa.array(n)], ["word", "key", "n"])
 
-    return _each(texts, count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return _each(texts, count, "word string, key long, n long").groupBy("word", "key").agg(F.sum("n").alias("n"))
 
 
-def learn(texts: DataFrame, counts: DataFrame, max_depth: int = MAX_DEPTH, word_share: float = WORD_SHARE,
-          tree_size: float = TREE_SIZE) -> Tree:
+def learn(texts: DataFrame, counts: DataFrame, max_depth: int = MAX_DEPTH) -> Tree:
     """Tree over the one column of texts, whose word_counts are given.
 
-    Sequences are counted exactly, one word longer each time, among those whose shorter forms are
-    frequent. Only they reach the driver: tree_size times the fourth root of all tokens at most.
+    Every sequence that occurs LEAST times is counted, exactly; only the divergence of what follows
+    them decides which contexts become states.
     """
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    least = max(2.0, total**0.75 / tree_size)
-    often = counts.filter((F.col("n") >= word_share * total) & (F.col("word") != "")).orderBy(F.desc("n"), "word").toArrow()
-    ends = counts.filter("word = ''").select("n").first()
-    n = np.r_[ends.n if ends else 0, often["n"].to_numpy()].astype(np.int64)
-    in_tree = 1 + int((n[1:] >= least).sum())
-    tree = Tree(total, distinct, often["word"].combine_chunks().cast(pa.string()), [])
-    tree.levels.append(Level(np.arange(in_tree), n, np.zeros(0, np.int64), (n + 1) / 10**tree.rest))
+    tree = Tree(total, distinct, [], counts)
+    last = counts.select("key", "n", ((F.col("n") + 1) / 10**tree.rest).alias("chance"))
+    single = F.log10(F.col("n") + 1.0)
+    weights = counts.select("key", "n", F.lit(1).alias("known"), single.alias("base"), single.alias("tree"))
+    held = []
     for depth in range(1, max_depth + 1):
-        longer = _count_longer(texts, tree).filter(F.col("n") >= least).toArrow()
-        order = np.argsort(longer["key"].to_numpy())
-        keys, n = longer["key"].to_numpy()[order], longer["n"].to_numpy()[order]
-        tree.levels.append(_grow(tree, keys.astype(np.int64), n.astype(np.int64)))
-        if not len(keys):
-            break
-    tree.levels[-1].fallback = np.zeros(len(tree.levels[-1].keys))
+        counted = _count_longer(texts, depth + 1, _marks(last.filter(F.col("n") >= LEAST), total), total).persist()
+        longer = counted.join(last.select(F.col("key").alias("suffix"), F.col("chance").alias("shorter")), "suffix")
+        states = cut(_states(longer, last, total))
+        own = (F.col("n") - DISCOUNT) / F.col("seen")
+        last = longer.join(states, "context", "left").select(
+            "key", "context", "n", F.coalesce(own, "shorter").alias("chance"),
+            (F.log10(own / F.col("shorter")) - F.col("fallback")).alias("change")).persist()
+        last.count()
+        counted.unpersist()
+        tree.levels.append(last.drop("change"))
+        held.append(last)
+        for key, n, change in (("key", "n", "change"), ("context", "seen", "fallback")):
+            changed = (last if key == "key" else states).filter(F.col(change).isNotNull())
+            weights = weights.union(changed.select(key, n, F.lit(0), F.lit(0.0), change))
+    tree.weights = cut(weights.groupBy("key").agg(F.max("n").alias("n"), *(F.sum(c).alias(c) for c in ("known", "base", "tree"))))
+    for level in held:
+        level.unpersist()
     return tree
 
 
-def _keys_only(tree: Tree) -> list[Level]:
-    """What trace needs of the tree, to send no more to the tasks."""
-    return [Level(x.keys, *[np.zeros(0)] * 3) for x in tree.levels]
+def _count_longer(texts: DataFrame, length: int, marks: np.ndarray, total: int) -> DataFrame:
+    """(key, context, suffix, n) of all sequences of a length that occur LEAST times.
+
+    Both parts one word shorter occur as often, so sequences with an unmarked part needn't be counted.
+    Most others occur once: a first count by part of the key alone tells which to leave out, so few
+    rows are shuffled whole.
+    """
+
+    def places(values: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        (shorter, _), (keys, there) = sequences(values, length)[0][-2:]
+        frequent = _marked(marks, shorter)
+        return keys, shorter, np.flatnonzero(there[1:] & frequent[1:] & frequent[:-1]) + 1
 
+    def count_parts(values: pa.Array) -> pa.RecordBatch:
+        keys, _, at = places(values)
+        part, n = np.unique(keys[at] >> np.uint64(_PART), return_counts=True)
+        return pa.RecordBatch.from_arrays([_long(part), pa.array(n)], ["part", "n"])
 
-def _count_longer(texts: DataFrame, tree: Tree) -> DataFrame:
-    """Counts of all sequences that continue one of the last level by a word of the tree."""
-    slim, words, size = _keys_only(tree), tree.words, len(tree.levels[0].keys)
+    parts = _each(texts, count_parts, "part long, n long").groupBy("part").agg(F.sum("n").alias("n"))
+    repeated = _marks(parts.filter(F.col("n") >= LEAST).select(F.shiftleft("part", _PART).alias("key")), total, _PART)
 
     def count(values: pa.Array) -> pa.RecordBatch:
-        ids = _ids(values, words)[0]
-        keys, at = _next_keys(trace(ids, slim)[-1], ids, first=len(slim) == 1)
-        keys, n = np.unique(keys[ids[at] < size], return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], ["key", "n"])
-
-    return _each(texts, count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-
-
-def _ids(values: pa.Array, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
-    """Ids with text ends, the texts' lengths, the code of each word, and the distinct words. Rare words have a high id."""
-    codes, lengths, own = stream(values)
-    known = pc.fill_null(pc.index_in(own, value_set=words), (1 << _BITS) - 2).to_numpy(zero_copy_only=False).astype(np.int64) + 1
-    return with_ends(known[codes] if len(codes) else codes, lengths), lengths, codes, own
-
-
-def _grow(tree: Tree, keys: np.ndarray, counts: np.ndarray) -> Level:
-    """The next level; settles which contexts of the last one are states, and what they leave to shorter ones."""
-    last = tree.levels[-1]
-    context, word = keys >> _BITS, keys & ((1 << _BITS) - 1)
-    if len(tree.levels) == 1:
-        suffix = word
-    else:
-        suffix = np.searchsorted(last.keys, last.suffix[context] << _BITS | word)
-    seen, size = last.counts[context], len(last.keys)
-    own, shorter = (counts - DISCOUNT) / seen, last.chance[suffix]
-    total = lambda x: np.bincount(context, x, minlength=size)
-    listed, left, left_shorter = total(np.ones(len(keys))), 1 - total(own), np.maximum(1 - total(shorter), 1e-12)
-    left = np.maximum(left, 1e-12)
-    rest = np.maximum(last.counts[:size] - total(counts), 0) + DISCOUNT * listed
-    gain = total(counts * np.log(own / shorter)) + rest * np.log(left / left_shorter)
-    state = (listed > 0) & (gain > 0.5 * math.log(max(2, tree.total)) * (listed + 1))
-    last.fallback = np.where(state, np.log10(left / left_shorter), 0.0)
-    return Level(keys, counts, suffix, np.where(state[context], own, shorter))
-
-
-def score(docs: DataFrame, tree: Tree, counts: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
+        keys, shorter, at = places(values)
+        at = at[_marked(repeated, keys[at], _PART)]
+        keys, first, n = np.unique(keys[at], return_index=True, return_counts=True)
+        at = at[first]
+        return pa.RecordBatch.from_arrays([_long(keys), _long(shorter[at - 1]), _long(shorter[at]), pa.array(n)],
+                                          ["key", "context", "suffix", "n"])
+
+    counted = _each(texts, count, "key long, context long, suffix long, n long").groupBy("key").agg(
+        F.first("context").alias("context"), F.first("suffix").alias("suffix"), F.sum("n").alias("n"))
+    return counted.filter(F.col("n") >= LEAST)
+
+
+def _states(longer: DataFrame, last: DataFrame, total: int) -> DataFrame:
+    """(context, seen, fallback) of the contexts that are states: how often they occur, and the log10 factor of words not listed."""
+    n, listed, seen = F.col("n"), F.col("listed"), F.col("seen")
+    sums = longer.groupBy("context").agg(
+        F.count("*").alias("listed"), F.sum("n").alias("followed"), F.sum("shorter").alias("shorter"),
+        F.sum(n * F.log((n - DISCOUNT) / F.col("shorter"))).alias("gain"))
+    left = F.greatest(1 - (F.col("followed") - DISCOUNT * listed) / seen, F.lit(1e-12))
+    ratio = left / F.greatest(1 - F.col("shorter"), F.lit(1e-12))
+    rest = F.greatest(seen - F.col("followed"), F.lit(0)) + DISCOUNT * listed
+    gain = F.col("gain") - F.col("followed") * F.log(seen) + rest * F.log(ratio)
+    return sums.join(last.select(F.col("key").alias("context"), F.col("n").alias("seen")), "context").filter(
+        gain > 0.5 * math.log(max(2, total)) * (listed + 1)).select("context", "seen", F.log10(ratio).alias("fallback"))
+
+
+def score(docs: DataFrame, tree: Tree, id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: id, n_tokens, n_known, base_score and score.
 
     base_score adds up the log10 chances of single words, score those given by the tree; both share
-    what is set aside for unknown words. A null or empty text is one end. Words too rare to be sent
-    to every task get their counts by a join.
+    what is set aside for unknown words. A null or empty text is one end.
     """
-    levels, words, rest = _keys_only(tree), tree.words, tree.rest
-    single, longest = np.log10(tree.levels[0].counts + 1) - rest, [np.log10(x.chance) for x in tree.levels[1:]]
-    fallback, seen = [x.fallback for x in tree.levels], tree.levels[0].counts > 0
-
-    def measure(values: pa.Array, rows: pa.Array, names: pa.Array) -> list[pa.Array]:
-        ids, lengths, codes, own = _ids(values, words)
-        found = trace(ids, levels)
-        common = ids < len(single)
-        word = np.where(common, ids, 0)
-        base = np.where(common, single[word], 0.0)
-        chance, open_, factor = base.copy(), np.ones(len(ids), bool), np.zeros(len(ids))
-        for depth in range(len(levels) - 1, 0, -1):
-            entry, context = found[depth], np.r_[-1, found[depth - 1][:-1]]
-            if depth > 1:
-                context[1:][ids[:-1] == _END] = -1
-            hit = np.flatnonzero(open_ & (entry >= 0))
-            chance[hit] = longest[depth - 1][entry[hit]] + factor[hit]
-            open_[hit] = False
-            missed = np.flatnonzero(open_ & (context >= 0))
-            factor[missed] += fallback[depth - 1][context[missed]]
-        chance[open_] += factor[open_]
-        starts = np.r_[0, np.cumsum(lengths + 1)[:-1]]
-        sums = [np.add.reduceat(x[1:], starts) for x in (base, chance, (common & seen[word]).astype(np.int64))]
-        owner = np.repeat(np.arange(len(lengths)), lengths)
-        rare = np.flatnonzero(~np.delete(common[1:], starts + lengths))
-        pair, n = np.unique(owner[rare] * len(own) + codes[rare], return_counts=True)
-        row = rows.to_numpy()
-        none = np.zeros(len(pair))
-        return [pa.array(np.r_[row, row[pair // max(1, len(own))]]),
-                # A word has no space, so the documents' own rows match no count and spread evenly.
-                pa.concat_arrays([pa.array([f" {r}" for r in row], pa.string()), own.take(pa.array(pair % max(1, len(own))))]),
-                pa.array(np.r_[lengths + 1, n]), pa.array(np.r_[sums[2], none].astype(np.int64)),
-                pa.array(np.r_[sums[0], none]), pa.array(np.r_[sums[1], none]),
-                pa.concat_arrays([names, pa.nulls(len(pair), names.type)])]
-
-    columns = ["row", "word", "n", "known", "base", "tree", "id"]
+    longest, marks = len(tree.levels) + 1, _marks(tree.weights, tree.total)
+    hot = tree.weights.filter(F.col("n") >= HOT_SHARE * tree.total).toArrow()
+    hot_keys = hot["key"].to_numpy().astype(np.int64).view(np.uint64)
+    order = np.argsort(hot_keys)
+    hot_keys = np.r_[hot_keys[order], np.uint64(2**64 - 1)]
+    hot_weights = [np.r_[hot[c].to_numpy()[order], 0] for c in ("known", "base", "tree")]
+    own_type = StructType([StructField("id", docs.schema[id].dataType), *StructType.fromDDL(
+        "n_tokens long, known long, base double, tree double")])
+
+    def measure(values: pa.Array, rows: pa.Array, names: pa.Array) -> pa.RecordBatch:
+        found, lengths = sequences(values, longest)
+        sums, rare = [np.zeros(len(found[0][0])) for _ in hot_weights], []
+        for keys, there in found:
+            at = np.flatnonzero(there & _marked(marks, keys))
+            place = np.searchsorted(hot_keys[:-1], keys[at])
+            hit = hot_keys[place] == keys[at]
+            for total, weight in zip(sums, hot_weights):
+                total[at[hit]] += weight[place[hit]]
+            rare.append((at[~hit], keys[at[~hit]]))
+        at, keys = (np.concatenate(x) for x in zip(*rare))
+        row, starts = rows.to_numpy(), np.r_[0, np.cumsum(lengths + 1)[:-1]]
+        known, base, best = (np.add.reduceat(x[1:], starts) for x in sums)
+        own = pa.StructArray.from_arrays([names, pa.array(lengths + 1), pa.array(known.astype(np.int64)), pa.array(base), pa.array(best)],
+                                         ["id", "n_tokens", "known", "base", "tree"])
+        owner = np.repeat(row, lengths + 1)[at - 1]
+        # The documents' own rows take no weight; their numbers as keys spread them evenly.
+        return pa.RecordBatch.from_arrays([pa.array(np.r_[row, owner]), pa.concat_arrays([rows.cast(pa.int64()), _long(keys)]),
+                                           pa.concat_arrays([own, pa.nulls(len(at), own.type)])], ["row", "key", "own"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in chunks(batch, 0):
-                yield pa.RecordBatch.from_arrays(measure(*part.columns), columns)
+                yield measure(*part.columns)
 
     numbered = docs.select(F.col(text).alias("text"), F.monotonically_increasing_id().alias("row"), F.col(id).alias("id"))
-    parts = numbered.mapInArrow(run, StructType.fromDDL(
-        "row long, word string, n long, known long, base double, tree double").add(numbered.schema["id"]))
-    own, chance = F.col("word").startswith(" "), F.log10(F.coalesce("c", F.lit(0)) + 1.0) - rest
-    scored = parts.join(counts.withColumnRenamed("n", "c"), "word", "left").select(
-        "row", "id", F.when(own, F.col("n")).otherwise(0).alias("n_tokens"),
-        (F.col("known") + F.when(F.col("c").isNotNull(), F.col("n")).otherwise(0)).alias("n_known"),
-        *((F.col(x) + F.when(own, 0.0).otherwise(F.col("n") * chance)).alias(y) for x, y in (("base", "base_score"), ("tree", "score"))))
-    return scored.groupBy("row").agg(F.max("id").alias(id), *(
-        F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score"))).drop("row")
+    parts = numbered.mapInArrow(run, StructType([StructField("row", LongType()), StructField("key", LongType()), StructField("own", own_type)]))
+    whole = F.col("own").isNotNull()
+    scored = parts.join(tree.weights.drop("n"), "key", "left").select(
+        "row", F.col("own.id").alias("id"), F.col("own.n_tokens").alias("n_tokens"),
+        *(F.when(whole, F.col(f"own.{c}")).otherwise(F.col(c)).alias(c) for c in ("known", "base", "tree")))
+    spare = F.sum("n_tokens") * tree.rest
+    return scored.groupBy("row").agg(
+        F.max("id").alias(id), F.sum("n_tokens").alias("n_tokens"), F.coalesce(F.sum("known"), F.lit(0)).alias("n_known"),
+        (F.sum("base") - spare).alias("base_score"), (F.sum("tree") - spare).alias("score")).drop("row")

@@ -56,7 +56,7 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     texts = docs.filter(~fold(7, 2)).select("text")
     counts = cut(language_model.word_counts(texts))
     tree = language_model.learn(texts, counts)
-    return language_model.score(docs, tree, counts).select(
+    return language_model.score(docs, tree).select(
         "doc_id", fold(7, 2).alias("held_out"), "n_tokens", "n_known", F.lit(tree.total).cast("long").alias("train_tokens"),
         "base_score", "score")
 

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+from collections import Counter
 from html import escape
 from pathlib import Path
 
@@ -125,28 +126,39 @@ def test_suffix_tree_chances_add_up_and_beat_single_words(spark, odd):
     tree = language_model.learn(texts, counts)
     vocabulary = [r.word for r in counts.filter("word <> ''").collect()]
     total = lambda start: sum(10**r.score for r in language_model.score(  # of every next word, an unknown one included
-        spark.createDataFrame([(0, f"{start} {w}") for w in (*vocabulary, "unseen")], "doc_id int, text string"), tree, counts).collect())
-    scored = language_model.score(texts.withColumn("doc_id", F.lit(1)), tree, counts).agg(F.sum("score"), F.sum("base_score")).first()
-    assert scored[0] > 0.3 * scored[1] and len(tree.levels) > 2
-    for level, up in zip(tree.levels[1:], tree.levels):  # listed words and the rest share one
-        listed = np.bincount(level.keys >> 20, level.chance, minlength=len(up.keys))
-        assert (listed <= 1 + 1e-9).all()
+        spark.createDataFrame([(0, f"{start} {w}") for w in (*vocabulary, "unseen")], "doc_id int, text string"), tree).collect())
+    scored = language_model.score(texts.withColumn("doc_id", F.lit(1)), tree).agg(F.sum("score"), F.sum("base_score")).first()
+    assert scored[0] > 0.3 * scored[1] and all(level.count() for level in tree.levels[:2])
+    for level in tree.levels:  # listed words and the rest share one
+        assert level.groupBy("context").agg(F.sum("chance").alias("listed")).filter(F.col("listed") > 1 + 1e-9).count() == 0
     assert total("to be") < 1
-    rows = language_model.score(odd, tree, counts).collect()
+    rows = language_model.score(odd, tree).collect()
     assert len(rows) == len(ODD) + 1 and min(r.n_tokens for r in rows) == 1 and all(r.score < 0 for r in rows)
 
 
-def test_suffix_tree_grows_with_the_corpus(spark):
+def test_suffix_tree_lists_every_repeated_sequence(spark):
     sizes = []
     for n in (500, 4000):
         picks = np.random.default_rng(3).zipf(1.3, (n, 50)) % 500
         texts = spark.createDataFrame([(" ".join(f"w{x}" for x in row),) for row in picks], "text string")
-        tree = language_model.learn(texts, cut(language_model.word_counts(texts)), tree_size=40)
-        assert all(len(level.keys) <= 1 + 40 * tree.total**0.25 for level in tree.levels)
-        sizes.append(sum(len(level.keys) for level in tree.levels))
+        tree = language_model.learn(texts, cut(language_model.word_counts(texts)))
+        lines = [(-1, *row, -1) for row in picks.tolist()]
+        for length, level in enumerate(tree.levels, 2):
+            seen = Counter(line[i : i + length] for line in lines for i in range(len(line) - length + 1))
+            assert sorted(r.n for r in level.select("n").collect()) == sorted(c for c in seen.values() if c > 1)
+        sizes.append(sum(level.count() for level in tree.levels))
     assert sizes[1] > 1.3 * sizes[0]
 
 
+def test_repeated_passage_is_learned_however_large_the_corpus(spark):
+    passage = spark.createDataFrame([(i, "eight bold cats drew fine green hats in june") for i in range(8)], "doc_id long, text string")
+    for n in (10, 1200):
+        texts = passage.select("text").union(spark.range(n).select(F.expr("repeat('some other words follow ', 250)")))
+        tree = language_model.learn(texts, cut(language_model.word_counts(texts)))
+        row = language_model.score(passage, tree).first()
+        assert row.score > 0.3 * row.base_score
+
+
 def test_secrets_by_form_and_by_entropy(odd):
     """Credentials here are made up for the test."""
     allow = re.compile("|".join(f"(?:{x})" for x in secrets.ALLOW))
