@@ -24,22 +24,25 @@ _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 #: Least bits per character over a window of 20, by the narrowest class that holds the candidate:
 #: digits, hexadecimal, letters of one case, letters, and all signs of base 64.
 WINDOW = 20
+#: Above ordinary long words, below nearly all random strings of 40 letters.
+ONE_CASE = 3.6
 CLASSES = (
     (re.compile(r"[0-9]+"), math.inf),
     (re.compile(r"[0-9a-f]+|[0-9A-F]+"), 3.0),
-    (re.compile(r"[a-z_/-]+|[A-Z_/-]+|[A-Z][a-z]+"), math.inf),
+    (re.compile(r"[a-z_/-]+|[A-Z_/-]+|[A-Z][a-z]+"), ONE_CASE),
     (re.compile(r"[A-Za-z]+"), 4.0),
     (re.compile(r".+"), 3.6),
 )
 
-#: Strings that look random but aren't secret: UUIDs, dates and version paths, words joined by
-#: signs, and placeholders.
+#: Strings that look random but aren't secret: UUIDs, dates and version paths, and placeholders.
 ALLOW = (
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
     r"[0-9/_=+-]+",
-    r"([A-Za-z]?[a-z]*[0-9]{0,4}[/_=+-]+)*[A-Za-z]?[a-z]*[0-9]{0,4}",
-    r"(?i:.*(example|placeholder|changeme|your[_-]|xxxx).*)",
+    r"(?i:.*(example|placeholder|changeme|your[_-]|xxxx|abcdefghij).*)",
 )
+_JOINT = re.compile(r"[/_=+-]+")
+_WORD = re.compile(r"[A-Za-z]?[a-z]*[0-9]{0,4}")
+_CAPITALS = re.compile(r"[A-Z_/-]+")
 
 SPAN = StructType([StructField("kind", StringType()), StructField("start", IntegerType()),
                    StructField("end", IntegerType())])
@@ -65,6 +68,17 @@ def peak_entropy(text: str, window: int = WINDOW) -> float:
     return best
 
 
+def joined_words(text: str) -> bool:
+    """Whether a string reads like words joined by signs, each with a short number at most.
+
+    Long parts must not look random themselves, and most parts must be without a number.
+    """
+    parts = [x for x in _JOINT.split(text.lower() if _CAPITALS.fullmatch(text) else text) if x]
+    numbered = sum(x[-1].isdigit() and not x.isdigit() for x in parts)
+    return (all(map(_WORD.fullmatch, parts)) and (numbered < 2 or 2 * numbered <= len(parts))
+            and all(len(x) < WINDOW or peak_entropy(x) < ONE_CASE for x in parts))
+
+
 def scan(text: str, allow: re.Pattern) -> list[tuple[int, int, int]]:
     """(start, kind, end) of all secrets in a text, in code points, end exclusive."""
     found = []
@@ -76,7 +90,7 @@ def scan(text: str, allow: re.Pattern) -> list[tuple[int, int, int]]:
     found += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
     known = sorted(found)
     for m in _CANDIDATE.finditer(text):
-        if any(a < m.end() and m.start() < b for a, _, b in known) or allow.fullmatch(m[0]):
+        if any(a < m.end() and m.start() < b for a, _, b in known) or allow.fullmatch(m[0]) or joined_words(m[0]):
             continue
         least = next(bits for chars, bits in CLASSES if chars.fullmatch(m[0]))
         if least < math.inf and peak_entropy(m[0]) >= least:
@@ -89,7 +103,7 @@ def find_secrets(docs: DataFrame, text: str = "text", allow: tuple[str, ...] = A
 
     assign: a value of 6 characters or more given to a name such as password or token; access: cloud
     access key ids; hex: runs of 24 or more hexadecimal digits; entropy: other long strings as
-    random as their characters allow, unless an `allow` pattern matches the whole string. Spans of
+    random as their characters allow, unless they are joined words or an `allow` pattern matches the whole string. Spans of
     different kinds may overlap, but entropy spans never overlap others.
     """
 

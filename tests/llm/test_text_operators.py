@@ -168,6 +168,9 @@ def test_secrets_by_form_and_by_entropy(odd):
     assert kinds("AKIA" + "Q7" * 8) == [("access", "AKIA" + "Q7" * 8)] and kinds("AKIA" + "Q" * 15) == []
     assert [k for k, _ in kinds("id 9fK2mQ7xV4bT8nR3wZ6yL1pD")] == ["entropy"]
     assert kinds("internationalisation-of-everything 123e4567-e89b-12d3-a456-426614174000 zzzzzzzzzzzzzzzzzzzzzzzz1Z") == []
+    for key in ("qzkfjxwmplbtvhgdrncsyeuoaikwqzjxbmtfhvpd", "qzkfjxwmplbtvhgdrncsyeuo1234", "ab12-cd34-ef56-gh78-ij90"):
+        assert kinds(f"see {key} there") == [("entropy", key)]
+    assert kinds("MAXIMUM_DEPTH_OF_NESTED_QUERIES python3-library-for-quick-jobs abcdefghijklmnopqrstuvwxyz") == []
     plain = "ab12cd" * 5
     window = [plain[i : i + 8] for i in range(len(plain) - 7)]
     entropy = lambda w: -sum(w.count(c) / 8 * np.log2(w.count(c) / 8) for c in set(w))
