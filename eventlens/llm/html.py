@@ -169,12 +169,20 @@ def main_text(html: str) -> str:
     best = _inside(best, ("article",)) or _inside(best, ("main",)) or best
     kept, least = {id(best)}, max(5.0, 0.2 * rated(best))
     if best.tag not in ("article", "main"):
-        near = {id(b.owner): b for b in blocks if b.owner.parent is best.parent and b.owner.tag == "p"}
-        kept |= {i for i, b in near.items() if b.links < 0.25 * len(b.text) and (len(b.text) > 80 or b.text[-1] in ".!?")}
+        read = [b for b in blocks if b.owner.tag == "p" and b.links < 0.25 * len(b.text) and (len(b.text) > 80 or b.text[-1] in ".!?")]
+        near = [n for b in read if (n := _beside(b.owner, best))]
+        kept |= {id(n) for n in near if n.link_chars < 0.25 * n.chars}
     kept |= {id(n) for n in scored if n.parent is best.parent and n.parent and rated(n) >= least}
     return "\n".join(b.text for b in blocks if _kept(b.owner, kept))
 
 
+def _beside(node: Node | None, best: Node) -> Node | None:
+    """The sibling of the best container that a node is or stands in, however short."""
+    while node and node.parent is not best.parent:
+        node = node.parent
+    return node
+
+
 def _kept(node: Node | None, kept: set[int]) -> bool:
     while node:
         if id(node) in kept:

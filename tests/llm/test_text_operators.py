@@ -229,3 +229,12 @@ def test_smallest_keeps_the_rows_with_the_smallest_hashes(spark):
     found = {r.id for r in smallest(ids, 7, "id").collect()}
     assert found == {r.id for r in ids.orderBy(F.xxhash64("id")).limit(7).collect()}
     assert smallest(ids.filter("id < 0"), 7, "id").count() == 0
+
+
+def test_short_sections_beside_a_long_one_are_kept():
+    long = "".join(f"<p>Part {i} of the story, told at length, with many turns, goes on and on until it ends.</p>" for i in range(12))
+    for tag in ("section", "div"):
+        page = (f"<body><{tag}><h2>First</h2>{long}</{tag}><{tag}><h2>Last</h2><p>In the end, all went home.</p></{tag}>"
+                f"<{tag}><a href='/a'>More stories to read.</a> <a href='/b'>And more.</a></{tag}></body>")
+        text = html.main_text(page).split("\n")
+        assert text[0] == "First" and text[-2:] == ["Last", "In the end, all went home."]
