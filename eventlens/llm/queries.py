@@ -8,8 +8,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import (bpe, decontaminate, hamming, html, language_model, quality, secrets, simhash, token_counts,
-                           toxicity)
+from eventlens.llm import (bpe, decontaminate, hamming, html, language_model, manifest, minhash, quality, resample,
+                           secrets, simhash, token_counts, toxicity)
 from eventlens.llm.rows import cut, id_hash, table
 
 #: Ranks of the byte-level vocabulary, in the folder that TOKENIZER_DIR names.
@@ -113,3 +113,28 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     return quality.score(documents(spark, root), machine).select(
         "doc_id", fold(4, 2).alias("held_out"), F.col("quality").alias("score"),
         (F.col("quality") >= 0.7).cast("int").alias("predicted"))
+
+
+def corpus_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Hashes that prove each document unchanged, checked against copies of a third of them with letters in lower case."""
+    docs = table(spark, root, "documents")
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    folded = manifest.record_hash([*fields, F.translate("text", capitals, capitals.lower())])
+    leaves = docs.select("doc_id", "lang", manifest.record_hash([*fields, "text"]).alias("leaf"),
+                         F.when(id_hash("doc_id") % 3 == 0, folded).alias("changed"))
+    built = manifest.build(leaves, "doc_id", "lang").withColumn("folded_root", F.element_at("version", -1))
+    return built.select("doc_id", "leaf", "subroot", "root", F.col("proof").alias("proof_sha256"), "folded_root",
+                        (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def target_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The 5% of all longer documents that a draw by likeness to the benchmark picks, with everyone's weight."""
+    found = resample.resample(documents(spark, root), table(spark, root, "benchmark"))
+    features = sum((F.greatest(F.col("n_words") - k, F.lit(0)) for k in range(1, resample.LONGEST)), F.col("n_words"))
+    return found.select("doc_id", features.alias("n_features"), "weight", "score", "rank")
+
+
+def shingle_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share four fifths of their four-word shingles, and which one of each to keep."""
+    return minhash.near_duplicates(documents(spark, root), words=4, percent=80)

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -117,3 +117,35 @@ def cut(df: DataFrame) -> DataFrame:
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
+
+
+def numbered(df: DataFrame, group: list[str], order: list[str | Column]) -> DataFrame:
+    """df with the place `at` of each row in its group, from 0, and the group's size `of`.
+
+    Rows are sorted over all tasks, however large a group is; only one row per task and group is
+    then added up. Group columns must not hold nulls. Rows equal in group and order take either place.
+    """
+    keys = [*group, *order]
+    placed = cut(df.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("__at", F.monotonically_increasing_id()))
+    placed = placed.withColumn("__part", F.shiftright("__at", 33))
+    pieces = placed.groupBy(*group, "__part").agg(F.min("__at").alias("__first"), F.count("*").alias("__n"))
+    before = Window.partitionBy(*group).orderBy("__part")
+    shifts = pieces.select(*group, "__part", (F.sum("__n").over(before) - F.col("__n") - F.col("__first")).alias("__shift"),
+                           F.sum("__n").over(Window.partitionBy(*group)).alias("of"))
+    return placed.join(shifts, [*group, "__part"]).select(*df.columns, (F.col("__at") + F.col("__shift")).alias("at"), "of")
+
+
+def join_many(many: DataFrame, few: DataFrame, key: str, by: str, counts: DataFrame | None = None, parts: int = 64) -> DataFrame:
+    """many joined to few, where each key stands once; a key that very many rows share is dealt over tasks.
+
+    Rows of such a key are parted by the column `by`, and its row of few is repeated for each part.
+    There are 1,000 such keys at most, each with a thousandth of all rows or more. counts may give the
+    rows per key of many (key, count) if they are known.
+    """
+    counts = cut(many.groupBy(key).count()) if counts is None else counts
+    total = counts.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
+    hot = F.broadcast(counts.filter(F.col("count") > max(1000, total // 1000)).select(key, F.lit(parts).alias("__parts")))
+    part = F.when(F.col("__parts").isNull(), 0).otherwise(F.pmod(F.xxhash64(by), F.lit(parts)).cast("int"))
+    dealt = many.join(hot, key, "left").withColumn("__part", part).drop("__parts")
+    each = F.explode(F.sequence(F.lit(0), F.coalesce("__parts", F.lit(1)) - 1))
+    return dealt.join(few.join(hot, key, "left").withColumn("__part", each).drop("__parts"), [key, "__part"]).drop("__part")
