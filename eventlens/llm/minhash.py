@@ -4,9 +4,9 @@ Each hash function gives two values per set, its smallest and its largest hash,
 takes half the hash evaluations. Values are banded; sets that agree in a band are candidates, and
 every link is confirmed on the full sets.
 
-Large groups of copies would make far too many pairs. Equal sets are one node, and in each round
-every set of a band's bucket is compared with one set of another component in it; sets of one
-component needn't be compared. Once rounds find no more links, the pairs left over are all checked.
+Large groups of copies would make far too many pairs. Equal sets are one node, and sets of one
+component needn't be compared. So while many pairs are left, each set of a band's bucket is first
+compared with one set of another component in it. Then all pairs left over are checked.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ from eventlens.llm.rows import add_columns, chunks, cut, join_many
 #: Bands, and values in each. Sets of similarity 0.8 miss each other in all bands with a chance of 5 in 10 million.
 BANDS = 48
 ROWS = 6
+#: Pairs left over per set and bucket that are all checked without a further round.
+MOST_PAIRS = 8
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _MIX_2 = np.uint64(0xD6E8FEB86659FD93)
 
@@ -148,28 +150,33 @@ def connected_sets(docs: DataFrame, nodes: DataFrame, text: str, words: int, per
     """(node, component) of all sets of nodes (key, n, bands) that have links."""
     buckets = nodes.select("key", "n", F.explode("bands").alias("bucket"))
     shared = cut(buckets.groupBy("bucket").count().filter("count > 1"))
-    members = cut(join_many(buckets, shared.select("bucket"), "bucket", "key", shared))
+    members = cut(join_many(buckets, shared.select("bucket"), "bucket", "key", shared)).withColumn("component", F.col("key"))
     sets = cut(full_sets(docs, text, words, members.select("key").distinct()))
-    links, groups, salt = members.select(F.col("key").alias("a"), F.col("key").alias("b")).limit(0), None, 0
+    named, links = members, None
     while True:
-        named = members.withColumn("component", F.col("key")) if groups is None else members.join(
-            groups.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
-        # Which set speaks for its component changes by round.
-        one = F.struct("component", F.xxhash64("key", F.lit(salt)).alias("order"), "key", "n")
-        mixed = named.groupBy("bucket").agg(F.min(one).alias("low"), F.max(one).alias("high"), F.count("*").alias("count"))
-        mixed = cut(mixed.filter("low.component <> high.component"))
-        rest = cut(join_many(named, mixed.drop("count"), "bucket", "key", mixed.select("bucket", "count")))
+        # Which set speaks for its component in a bucket changes by round.
+        one = F.struct(F.xxhash64("key", F.lit(0 if links is None else links.count())), "key", "n")
+        parts = named.groupBy("bucket", "component").agg(F.count("*").alias("size"), F.min(one).alias("one"))
+        side = F.struct("component", "one.key", "one.n")
+        mixed = cut(parts.groupBy("bucket").agg(
+            F.min(side).alias("low"), F.max(side).alias("high"), F.sum("size").alias("count"),
+            (F.sum("size") * F.sum("size") - F.sum(F.col("size") * F.col("size"))).alias("pairs")).filter("low.component <> high.component"))
+        rest = cut(join_many(named, mixed.select("bucket", "low", "high"), "bucket", "key", mixed))
+        if mixed.agg(F.coalesce(F.sum(F.col("pairs") / 2 - MOST_PAIRS * F.col("count")), F.lit(0))).first()[0] <= 0:
+            break
         other = F.when(F.col("component") == F.col("low.component"), F.col("high")).otherwise(F.col("low"))
         pairs = rest.select(F.col("key").alias("a"), "n", other.alias("other")).select("a", "n", F.col("other.key").alias("b"), F.col("other.n").alias("m"))
-        found = cut(_confirmed(pairs, sets, percent))
+        found = _confirmed(pairs, sets, percent)
         if found.isEmpty():
             break
-        links, salt = links.union(found), salt + 1
-        groups = cut(connected(links))
+        links = found if links is None else cut(links.union(found))
+        groups = cut(connected(links)).withColumnRenamed("node", "key")
+        named = members.drop("component").join(groups, "key", "left").withColumn("component", F.coalesce("component", "key"))
     left = rest.select("bucket", "component", "key", "n")
     right = left.toDF("bucket", "component_2", "b", "m")
     pairs = left.join(right, "bucket").filter("key < b AND component <> component_2").select(F.col("key").alias("a"), "n", "b", "m")
-    return connected(links.union(cut(_confirmed(pairs, sets, percent))))
+    found = _confirmed(pairs, sets, percent)
+    return connected(found if links is None else links.union(found))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -177,4 +184,4 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     pairs = cut(pairs.filter(100 * F.least("n", "m") >= percent * F.greatest("n", "m")).distinct())
     both = join_many(pairs, sets.toDF("b", "other"), "b", "a").join(sets.toDF("a", "own"), "a")
     common = F.size(F.array_intersect("own", "other"))
-    return both.filter(100 * common >= percent * (F.col("n") + F.col("m") - common)).select("a", "b")
+    return cut(both.filter(100 * common >= percent * (F.col("n") + F.col("m") - common)).select("a", "b"))

@@ -138,14 +138,15 @@ def numbered(df: DataFrame, group: list[str], order: list[str | Column]) -> Data
 def join_many(many: DataFrame, few: DataFrame, key: str, by: str, counts: DataFrame | None = None, parts: int = 64) -> DataFrame:
     """many joined to few, where each key stands once; a key that very many rows share is dealt over tasks.
 
-    Rows of such a key are parted by the column `by`, and its row of few is repeated for each part.
-    There are 1,000 such keys at most, each with a thousandth of all rows or more. counts may give the
+    Rows of such a key are parted by the column `by`, and its row of few is repeated for each part. Up to
+    1,000 keys are dealt, so that each other one has a thousandth of the rows at most. counts may give the
     rows per key of many (key, count) if they are known.
     """
-    counts = cut(many.groupBy(key).count()) if counts is None else counts
-    total = counts.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
-    hot = F.broadcast(counts.filter(F.col("count") > max(1000, total // 1000)).select(key, F.lit(parts).alias("__parts")))
-    part = F.when(F.col("__parts").isNull(), 0).otherwise(F.pmod(F.xxhash64(by), F.lit(parts)).cast("int"))
-    dealt = many.join(hot, key, "left").withColumn("__part", part).drop("__parts")
-    each = F.explode(F.sequence(F.lit(0), F.coalesce("__parts", F.lit(1)) - 1))
-    return dealt.join(few.join(hot, key, "left").withColumn("__part", each).drop("__parts"), [key, "__part"]).drop("__part")
+    counts = many.groupBy(key).count() if counts is None else counts
+    hot = [r[key] for r in counts.filter("count > 1000").orderBy(F.desc("count")).limit(1000).collect()]
+    if not hot:
+        return many.join(few, key)
+    often = F.col(key).isin(hot)
+    dealt = many.withColumn("__part", F.when(often, F.pmod(F.xxhash64(by), F.lit(parts)).cast("int")).otherwise(0))
+    each = few.withColumn("__part", F.explode(F.when(often, F.sequence(F.lit(0), F.lit(parts - 1))).otherwise(F.array(F.lit(0)))))
+    return dealt.join(each, [key, "__part"]).drop("__part")
