@@ -7,6 +7,9 @@ longest state that ends before it; words not listed there fall back to the next
 The tree is kept in tables, as it grows with the corpus. Words and sequences of words go by 64-bit
 hashes. A score is a sum over all sequences in a text: each adds what it changes in the score that
 its shorter forms give, so a single join of sequences with their weights scores all texts.
+
+Sequences by far outnumber texts. They are shuffled as packed arrays, one per range of keys, and
+counted or looked up in those, which takes far fewer bytes and less time than a row for each.
 """
 
 from __future__ import annotations
@@ -41,6 +44,8 @@ _CHUNK = 8 << 20
 _SLOT_BITS = 22
 #: Lowest bits of a key that the first count of sequences leaves out.
 _PART = 24
+#: Sequences in a range of keys, about; one task counts them at once.
+_RANGE = 1 << 20
 
 
 @dataclass
@@ -104,16 +109,44 @@ def _long(keys: np.ndarray) -> pa.Array:
     return pa.array(keys.view(np.int64))
 
 
-def _marks(keys: DataFrame, total: int, low: int = 0) -> np.ndarray:
-    """Bits that tell which keys can't be among the given ones, whose lowest bits don't count.
+def _range_bits(total: int) -> int:
+    return max(3, (total // _RANGE).bit_length())
+
+
+def _deal(keys: np.ndarray, bits: int, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
+    """Packed columns by range of the sorted keys; range is the highest bits of a key."""
+    ranges, first = np.unique(keys >> np.uint64(64 - bits), return_index=True)
+    arrays = [pa.array(ranges.astype(np.int64))]
+    for x in columns.values():
+        width = x.itemsize * x[:1].size
+        ends = pa.py_buffer((np.r_[first, len(x)] * width).astype(np.int32))
+        arrays.append(pa.Array.from_buffers(pa.binary(), len(ranges), [None, ends, pa.py_buffer(np.ascontiguousarray(x))]))
+    return pa.RecordBatch.from_arrays(arrays, ["range", *columns])
+
+
+def _packed(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.drop_null().to_pylist()), kind)
+
+
+def _marks(keys: DataFrame, total: int) -> np.ndarray:
+    """Bits that tell which keys can't be among the given ones.
 
     About one bit for each of all tokens, up to a fixed size; beyond it, fewer keys are ruled out.
     """
-    size = min(_SLOT_BITS, max(4, total.bit_length() - 6))
+    size = _mark_bits(total)
     slots = keys.groupBy(F.shiftrightunsigned("key", 64 - size).alias("slot")).agg(
-        F.expr(f"bit_or(shiftleft(1L, cast(shiftright(key, {low}) & 63 AS int)))").alias("bits")).toArrow()
-    marks = np.zeros(1 << size, np.uint64)
-    marks[slots["slot"].to_numpy()] = slots["bits"].to_numpy().astype(np.int64).view(np.uint64)
+        F.expr("bit_or(shiftleft(1L, cast(key & 63 AS int)))").alias("bits"))
+    return _gathered(slots, size)
+
+
+def _mark_bits(total: int) -> int:
+    return min(_SLOT_BITS, max(4, total.bit_length() - 6))
+
+
+def _gathered(slots: DataFrame, size: int) -> np.ndarray:
+    """The marks that rows of slot and bits add up to."""
+    marks, slots = np.zeros(1 << size, np.uint64), slots.toArrow()
+    np.bitwise_or.at(marks, slots["slot"].to_numpy(), slots["bits"].to_numpy().astype(np.int64).view(np.uint64))
     return marks
 
 
@@ -188,25 +221,44 @@ def _count_longer(texts: DataFrame, length: int, marks: np.ndarray, total: int)
         frequent = _marked(marks, shorter)
         return keys, shorter, np.flatnonzero(there[1:] & frequent[1:] & frequent[:-1]) + 1
 
-    def count_parts(values: pa.Array) -> pa.RecordBatch:
+    bits, size = _range_bits(total), _mark_bits(total)
+
+    def deal_parts(values: pa.Array) -> pa.RecordBatch:
         keys, _, at = places(values)
         part, n = np.unique(keys[at] >> np.uint64(_PART), return_counts=True)
-        return pa.RecordBatch.from_arrays([_long(part), pa.array(n)], ["part", "n"])
-
-    parts = _each(texts, count_parts, "part long, n long").groupBy("part").agg(F.sum("n").alias("n"))
-    repeated = _marks(parts.filter(F.col("n") >= LEAST).select(F.shiftleft("part", _PART).alias("key")), total, _PART)
-
-    def count(values: pa.Array) -> pa.RecordBatch:
+        part = part.repeat(np.minimum(n, LEAST))
+        return _deal(part << np.uint64(_PART), bits, {"parts": part.view(np.uint8).reshape(-1, 8)[:, : 8 - _PART // 8]})
+
+    def repeated_parts(rows: pa.Table) -> pa.Table:
+        own = _packed(rows["parts"], np.uint8).reshape(-1, 8 - _PART // 8)
+        part = np.sort(np.pad(own, ((0, 0), (0, _PART // 8))).view(np.uint64).ravel())
+        part = part[LEAST - 1 :][part[LEAST - 1 :] == part[: len(part) - LEAST + 1]]
+        slots, first = np.unique(part >> np.uint64(64 - _PART - size), return_index=True)
+        marked = np.uint64(1) << (part & np.uint64(63))
+        marked = np.bitwise_or.reduceat(marked, first) if len(first) else marked
+        return pa.table([pa.array(slots.astype(np.int64)), _long(marked)], ["slot", "bits"])
+
+    parts = _each(texts, deal_parts, "range long, parts binary")
+    repeated = _gathered(parts.groupBy("range").applyInArrow(repeated_parts, "slot long, bits long"), size)
+
+    def deal(values: pa.Array) -> pa.RecordBatch:
         keys, shorter, at = places(values)
         at = at[_marked(repeated, keys[at], _PART)]
         keys, first, n = np.unique(keys[at], return_index=True, return_counts=True)
         at = at[first]
-        return pa.RecordBatch.from_arrays([_long(keys), _long(shorter[at - 1]), _long(shorter[at]), pa.array(n)],
-                                          ["key", "context", "suffix", "n"])
+        return _deal(keys, bits, {"key": keys, "context": shorter[at - 1], "suffix": shorter[at], "n": n.astype(np.int32)})
 
-    counted = _each(texts, count, "key long, context long, suffix long, n long").groupBy("key").agg(
-        F.first("context").alias("context"), F.first("suffix").alias("suffix"), F.sum("n").alias("n"))
-    return counted.filter(F.col("n") >= LEAST)
+    def count(rows: pa.Table) -> pa.Table:
+        keys = _packed(rows["key"], np.uint64)
+        order = np.argsort(keys)
+        first = np.flatnonzero(np.diff(keys[order], prepend=~keys[order][:1]))
+        n = np.add.reduceat(_packed(rows["n"], np.int32)[order], first, dtype=np.int64)
+        at = order[first[n >= LEAST]]
+        return pa.table([_long(keys[at]), *(_long(_packed(rows[c], np.uint64)[at]) for c in ("context", "suffix")), pa.array(n[n >= LEAST])],
+                        ["key", "context", "suffix", "n"])
+
+    packed = _each(texts, deal, "range long, key binary, context binary, suffix binary, n binary")
+    return packed.groupBy("range").applyInArrow(count, "key long, context long, suffix long, n long")
 
 
 def _states(longer: DataFrame, last: DataFrame, total: int) -> DataFrame:
@@ -229,7 +281,7 @@ def score(docs: DataFrame, tree: Tree, id: str = "doc_id", text: str = "text") -
     base_score adds up the log10 chances of single words, score those given by the tree; both share
     what is set aside for unknown words. A null or empty text is one end.
     """
-    longest, marks = len(tree.levels) + 1, _marks(tree.weights, tree.total)
+    longest, marks, bits = len(tree.levels) + 1, _marks(tree.weights, tree.total), _range_bits(tree.total)
     hot = tree.weights.filter(F.col("n") >= HOT_SHARE * tree.total).toArrow()
     hot_keys = hot["key"].to_numpy().astype(np.int64).view(np.uint64)
     order = np.argsort(hot_keys)
@@ -253,23 +305,42 @@ def score(docs: DataFrame, tree: Tree, id: str = "doc_id", text: str = "text") -
         known, base, best = (np.add.reduceat(x[1:], starts) for x in sums)
         own = pa.StructArray.from_arrays([names, pa.array(lengths + 1), pa.array(known.astype(np.int64)), pa.array(base), pa.array(best)],
                                          ["id", "n_tokens", "known", "base", "tree"])
-        owner = np.repeat(row, lengths + 1)[at - 1]
-        # The documents' own rows take no weight; their numbers as keys spread them evenly.
-        return pa.RecordBatch.from_arrays([pa.array(np.r_[row, owner]), pa.concat_arrays([rows.cast(pa.int64()), _long(keys)]),
-                                           pa.concat_arrays([own, pa.nulls(len(at), own.type)])], ["row", "key", "own"])
+        order = np.argsort(keys)
+        dealt = _deal(keys[order], bits, {"key": keys[order], "row": np.repeat(row, lengths + 1)[at[order] - 1]})
+        # The documents' own rows are spread over the ranges by number.
+        ranges = pa.concat_arrays([pa.array(row % (1 << bits)), dealt["range"]])
+        packed = [pa.concat_arrays([pa.nulls(len(row), pa.binary()), dealt[c]]) for c in ("key", "row")]
+        return pa.RecordBatch.from_arrays([ranges, *packed, pa.concat_arrays([rows, pa.nulls(len(dealt), rows.type)]),
+                                           pa.concat_arrays([own, pa.nulls(len(dealt), own.type)])], ["range", "keys", "rows", "row", "own"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in chunks(batch, 0):
                 yield measure(*part.columns)
 
+    def look_up(texts: pa.Table, weights: pa.Table) -> pa.Table:
+        own = texts.select(["row", "own"]).filter(texts["row"].is_valid()).combine_chunks()
+        keys, rows = _packed(texts["keys"], np.uint64), _packed(texts["rows"], np.int64)
+        order = np.argsort(weights["key"].to_numpy().view(np.uint64))
+        listed = np.r_[weights["key"].to_numpy().view(np.uint64)[order], np.uint64(2**64 - 1)]
+        place = np.searchsorted(listed[:-1], keys)
+        hit = np.flatnonzero(listed[place] == keys)
+        row, text = np.unique(rows[hit], return_inverse=True)
+        known, base, tree = (np.bincount(text, weights[c].to_numpy()[order][place[hit]], len(row)) for c in ("known", "base", "tree"))
+        ids = own["own"].combine_chunks() if len(own) else pa.nulls(0, texts.schema.field("own").type)
+        fields = dict(zip(("id", "n_tokens", "known", "base", "tree"), ids.flatten())) if len(own) else {}
+        joined = lambda name, found: pa.concat_arrays([fields[name], found.cast(fields[name].type)]) if fields else found
+        return pa.table([pa.concat_arrays([own["row"].combine_chunks(), pa.array(row)]) if fields else pa.array(row),
+                         joined("id", pa.nulls(len(row), ids.type.field("id").type)), joined("n_tokens", pa.array(np.zeros(len(row), np.int64))),
+                         joined("known", pa.array(known.astype(np.int64))), joined("base", pa.array(base)), joined("tree", pa.array(tree))],
+                        ["row", "id", "n_tokens", "known", "base", "tree"])
+
     numbered = docs.select(F.col(text).alias("text"), F.monotonically_increasing_id().alias("row"), F.col(id).alias("id"))
-    parts = numbered.mapInArrow(run, StructType([StructField("row", LongType()), StructField("key", LongType()), StructField("own", own_type)]))
-    whole = F.col("own").isNotNull()
-    scored = parts.join(tree.weights.drop("n"), "key", "left").select(
-        "row", F.col("own.id").alias("id"), F.col("own.n_tokens").alias("n_tokens"),
-        *(F.when(whole, F.col(f"own.{c}")).otherwise(F.col(c)).alias(c) for c in ("known", "base", "tree")))
+    parts = numbered.mapInArrow(run, StructType([*StructType.fromDDL("range long, keys binary, rows binary, row long"), StructField("own", own_type)]))
+    weights = tree.weights.filter(F.col("n") < HOT_SHARE * tree.total).select(
+        F.shiftrightunsigned("key", 64 - bits).alias("range"), "key", "known", "base", "tree")
+    scored = parts.groupBy("range").cogroup(weights.groupBy("range")).applyInArrow(look_up, StructType([StructField("row", LongType()), *own_type]))
     spare = F.sum("n_tokens") * tree.rest
     return scored.groupBy("row").agg(
-        F.max("id").alias(id), F.sum("n_tokens").alias("n_tokens"), F.coalesce(F.sum("known"), F.lit(0)).alias("n_known"),
+        F.max("id").alias(id), F.sum("n_tokens").alias("n_tokens"), F.sum("known").alias("n_known"),
         (F.sum("base") - spare).alias("base_score"), (F.sum("tree") - spare).alias("score")).drop("row")
