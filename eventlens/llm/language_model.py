@@ -332,7 +332,7 @@ def score(docs: DataFrame, tree: Tree, id: str = "doc_id", text: str = "text") -
         joined = lambda name, found: pa.concat_arrays([fields[name], found.cast(fields[name].type)]) if fields else found
         return pa.table([pa.concat_arrays([own["row"].combine_chunks(), pa.array(row)]) if fields else pa.array(row),
                          joined("id", pa.nulls(len(row), ids.type.field("id").type)), joined("n_tokens", pa.array(np.zeros(len(row), np.int64))),
-                         joined("known", pa.array(known.astype(np.int64))), joined("base", pa.array(base)), joined("tree", pa.array(tree))],
+                         joined("known", pa.array(known.astype(np.int64))), joined("base", pa.array(base.astype(float))), joined("tree", pa.array(tree.astype(float)))],
                         ["row", "id", "n_tokens", "known", "base", "tree"])
 
     numbered = docs.select(F.col(text).alias("text"), F.monotonically_increasing_id().alias("row"), F.col(id).alias("id"))

@@ -5,8 +5,8 @@ takes half the hash evaluations. Values are banded; sets that agree in a band ar
 every link is confirmed on the full sets.
 
 Large groups of copies would make far too many pairs. Equal sets are one node, and sets of one
-component needn't be compared. So while many pairs are left, each set of a band's bucket is first
-compared with one set of another component in it. Then all pairs left over are checked.
+component needn't be compared. So each set is first compared with one of another component that
+shares a band, for as long as that links many. Candidates left over are paired by rare shingles.
 """
 
 from __future__ import annotations
@@ -27,8 +27,8 @@ from eventlens.llm.rows import add_columns, chunks, cut, join_many
 #: Bands, and values in each. Sets of similarity 0.8 miss each other in all bands with a chance of 5 in 10 million.
 BANDS = 48
 ROWS = 6
-#: Pairs left over per set and bucket that are all checked without a further round.
-MOST_PAIRS = 8
+#: Share of compared sets with a link below which there are no further rounds.
+FEW_LINKS = 0.1
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _MIX_2 = np.uint64(0xD6E8FEB86659FD93)
 
@@ -155,28 +155,38 @@ def connected_sets(docs: DataFrame, nodes: DataFrame, text: str, words: int, per
     named, links = members, None
     while True:
         # Which set speaks for its component in a bucket changes by round.
-        one = F.struct(F.xxhash64("key", F.lit(0 if links is None else links.count())), "key", "n")
-        parts = named.groupBy("bucket", "component").agg(F.count("*").alias("size"), F.min(one).alias("one"))
-        side = F.struct("component", "one.key", "one.n")
-        mixed = cut(parts.groupBy("bucket").agg(
-            F.min(side).alias("low"), F.max(side).alias("high"), F.sum("size").alias("count"),
-            (F.sum("size") * F.sum("size") - F.sum(F.col("size") * F.col("size"))).alias("pairs")).filter("low.component <> high.component"))
-        rest = cut(join_many(named, mixed.select("bucket", "low", "high"), "bucket", "key", mixed))
-        if mixed.agg(F.coalesce(F.sum(F.col("pairs") / 2 - MOST_PAIRS * F.col("count")), F.lit(0))).first()[0] <= 0:
-            break
+        one = F.struct("component", F.xxhash64("key", F.lit(0 if links is None else links.count())), "key", "n")
+        mixed = cut(named.groupBy("bucket").agg(F.min(one).alias("low"), F.max(one).alias("high"), F.count("*").alias("count")).filter(
+            "low.component <> high.component"))
+        rest = cut(join_many(named, mixed.drop("count"), "bucket", "key", mixed))
         other = F.when(F.col("component") == F.col("low.component"), F.col("high")).otherwise(F.col("low"))
-        pairs = rest.select(F.col("key").alias("a"), "n", other.alias("other")).select("a", "n", F.col("other.key").alias("b"), F.col("other.n").alias("m"))
-        found = _confirmed(pairs, sets, percent)
-        if found.isEmpty():
-            break
+        pairs = cut(rest.groupBy(F.col("key").alias("a"), "n").agg(F.min(F.struct(other.key.alias("key"), other.n.alias("n"))).alias("other")))
+        found = _confirmed(pairs.select("a", "n", F.col("other.key").alias("b"), F.col("other.n").alias("m")), sets, percent)
         links = found if links is None else cut(links.union(found))
         groups = cut(connected(links)).withColumnRenamed("node", "key")
-        named = members.drop("component").join(groups, "key", "left").withColumn("component", F.coalesce("component", "key"))
-    left = rest.select("bucket", "component", "key", "n")
-    right = left.toDF("bucket", "component_2", "b", "m")
-    pairs = left.join(right, "bucket").filter("key < b AND component <> component_2").select(F.col("key").alias("a"), "n", "b", "m")
-    found = _confirmed(pairs, sets, percent)
-    return connected(found if links is None else links.union(found))
+        named = rest.select("bucket", "key", "n").join(groups, "key", "left").withColumn("component", F.coalesce("component", "key"))
+        if found.count() <= FEW_LINKS * pairs.count():
+            break
+    left = named.select("key", "n", "component").distinct().join(sets, "key")
+    return connected(links.union(_confirmed(_rare_pairs(left, percent), sets, percent)))
+
+
+def _rare_pairs(sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs of sets (key, n, component, shingles) that may be alike, but for those of one component.
+
+    With its shingles in the order of how many sets hold them, a set must have one of its first in common
+    with those of every set alike: it can miss no more than 100 - percent in 100. So sets that only
+    share a frequent passage make no pair.
+    """
+    each = sets.select("key", "n", "component", F.explode("shingles").alias("shingle"))
+    seen = cut(each.groupBy("shingle").count())
+    ordered = join_many(each, seen, "shingle", "key", seen).groupBy("key", "n", "component").agg(
+        F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("all"))
+    first = F.slice("all", 1, F.expr(f"CAST(n - (n * {percent} + 99) DIV 100 + 1 AS int)"))
+    rare = cut(ordered.select("key", "n", "component", F.explode(first).alias("x")).filter("x.count > 1").select(
+        "key", "n", "component", "x.shingle"))
+    both = rare.join(rare.toDF("b", "m", "component_2", "shingle"), "shingle").filter("key < b AND component <> component_2")
+    return both.select(F.col("key").alias("a"), "n", "b", "m")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
