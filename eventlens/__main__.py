@@ -3,6 +3,7 @@
     python -m eventlens list
     python -m eventlens run sales_summary --root /data/shop --param minutes=1440 --show 20
     python -m eventlens run hourly_sales_by_category --root /data/shop --out /out/hourly
+    python -m eventlens send --root /data/shop --kafka host:9092 --checkpoints /shared/ckpt
     python -m eventlens ingest --records /landing --root /data/shop --checkpoints /shared/ckpt --available-now
 
 Parameters are passed as key=value; integers and decimals are converted, other
@@ -56,8 +57,22 @@ def main(argv=None) -> int:
     ing.add_argument("--jdbc-url", default=None, help="deliver to this database instead of the table folder")
     ing.add_argument("--jdbc-property", action="append", default=[], help="key=value, repeatable")
     ing.add_argument("--master", default=None, help="Spark master when no session exists")
+    send = sub.add_parser("send", help="send the stored events to their Kafka topics")
+    send.add_argument("--root", required=True, help="folder holding the tables")
+    send.add_argument("--kafka", required=True, help="Kafka bootstrap servers")
+    send.add_argument("--checkpoints", help="send only events stored since the last call with this folder")
+    send.add_argument("--master", default=None, help="Spark master when no session exists")
     args = parser.parse_args(argv)
 
+    if args.command == "send":
+        from eventlens.plans.publish import send_events
+        from eventlens.session import build_session
+        from eventlens.sources.kafka import write_kafka
+
+        spark = build_session(args.master, app="eventlens-send", checkpoint_dir=args.checkpoints)
+        send_events(spark, args.root, lambda m: write_kafka(m, args.kafka), args.checkpoints).show(truncate=False)
+        return 0
+
     if args.command == "ingest":
         from eventlens.config import TOPICS
         from eventlens.session import build_session

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from eventlens.plans import backfill, checks, feed, log_reports, monitoring, publish, rebuild, reports, retention, sessions
+from eventlens.plans import backfill, checks, feed, log_reports, monitoring, publish, rebuild, reports, retention, sessions, upkeep
 from eventlens.sources import generate
 
-_MODULES = (rebuild, reports, log_reports, feed, checks, monitoring, retention, publish, sessions)
-_EXCLUDED = {"cutoff_of", "valid_messages", "counter_samples", "encode_events"}
+_MODULES = (rebuild, reports, log_reports, feed, checks, monitoring, retention, publish, sessions, upkeep)
+_EXCLUDED = {"cutoff_of", "valid_messages", "counter_samples", "encode_events", "send_events", "start_sending"}
 
 
 def batch_jobs() -> dict:

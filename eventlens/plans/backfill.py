@@ -5,7 +5,7 @@ merges them into sales_by_category: a recomputed key replaces the stored
 window_end and measures and gets a new updated_at; stored keys not
 recomputed, inside or outside the range, stay exactly as they were. Only the
 dates the range touches are rewritten, and running it twice gives the same
-table (apart from updated_at). One writer per table at a time.
+table (apart from updated_at). A table that another job is writing is refused.
 """
 
 from __future__ import annotations

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from eventlens import config as C
 from eventlens.functions.timecols import instant, ts_lit
 from eventlens.schema import DATE_PARTITION, STORED_TABLES, TABLE_TIME_COLUMN
-from eventlens.sources.tables import drop_dates, is_partitioned, read_table, table_path
+from eventlens.sources.tables import delete_rows, is_partitioned, only_writer, read_table, table_path
 
 
 def cutoff_of(retention_days: int, as_of) -> dt.datetime:
@@ -45,41 +45,17 @@ def purge_expired(spark: SparkSession, root: str, retention_days: int = C.RETENT
                   as_of=C.REPORT_AS_OF) -> DataFrame:
     """Delete expired rows from all five tables; returns (table_name, deleted_rows), zeros included.
 
-    Counts are taken first. The partition of the cutoff date is rewritten with
-    its kept rows (checkpointed, then dynamic partition overwrite); date
-    partitions left without rows are removed by Spark's static-partition
-    overwrite, and an emptied table still reads. Only Spark writes change the
-    table. Running it again deletes nothing more. Tables must be in the
-    date-partitioned layout eventlens writes; one writer per table at a time.
+    Only dates with expired rows are touched: the one of the cutoff is rewritten with its kept rows, older
+    ones go whole, and an emptied table still reads. Running it again deletes nothing more. Tables must
+    be in the date-partitioned layout eventlens writes.
     """
-    cutoff = cutoff_of(retention_days, as_of)
-    counts = {r.table_name: r.expired_rows
-              for r in retention_preview(spark, root, retention_days, as_of).collect()}
+    cutoff, counts = cutoff_of(retention_days, as_of), {}
     for name in STORED_TABLES:
-        if not counts[name]:
-            continue
-        path = table_path(root, name)
-        if not is_partitioned(spark, path):
-            raise ValueError(f"{path} is not a date-partitioned table")
-        t = F.col(TABLE_TIME_COLUMN[name])
-        table = read_table(spark, root, name)
-        boundary = cutoff.date()
-        # One row per date at or before the cutoff date that still holds expired rows.
-        touched = (table.filter(F.col(DATE_PARTITION) <= F.lit(boundary))
-                   .groupBy(DATE_PARTITION)
-                   .agg(F.count(F.when(t < ts_lit(cutoff), 1)).alias("expired"),
-                        F.count(F.when(t >= ts_lit(cutoff), 1)).alias("kept"))
-                   .filter(F.col("expired") > 0).collect())
-        emptied = []
-        for r in touched:
-            day = r[DATE_PARTITION]
-            if r.kept:
-                kept = table.filter((F.col(DATE_PARTITION) == F.lit(day)) & (t >= ts_lit(cutoff)))
-                (kept.checkpoint(eager=True).write.mode("overwrite")
-                 .option("partitionOverwriteMode", "dynamic").partitionBy(DATE_PARTITION).parquet(path))
-            else:
-                emptied.append(day)
-        drop_dates(spark, path, name, emptied)
+        with only_writer(spark, root, name):
+            old = read_table(spark, root, name).withColumn("gone", F.col(TABLE_TIME_COLUMN[name]) < ts_lit(cutoff))
+            if not is_partitioned(spark, table_path(root, name)):
+                raise ValueError(f"{table_path(root, name)} is not a date-partitioned table")
+            counts[name] = delete_rows(old.filter(F.col(DATE_PARTITION) <= F.lit(cutoff.date())), root, name)[0]
     rows = [(name, int(counts[name])) for name in STORED_TABLES]
     return spark.createDataFrame(rows, "table_name string, deleted_rows bigint")
 

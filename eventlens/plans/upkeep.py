@@ -33,13 +33,13 @@ def _checked(stored: DataFrame, relaxed: bool = False) -> DataFrame:
     return P.check_records(stored.select(F.struct("*").alias("row"), "value"), relaxed)
 
 
-def erase_customer_data(spark: SparkSession, root: str, customer_ids: Sequence[str] = ("CUST-1000",)) -> DataFrame:
+def erase_customer_data(spark: SparkSession, root: str, customer_ids: Sequence[str] | str = ("CUST-1000",)) -> DataFrame:
     """Delete the given customers' rows from the log, the raw feed and the rejects; returns counts per table.
 
-    A raw message is theirs if it is a JSON object with such a customer_id, or if it is unreadable
+    One id may be given as plain text. A raw message is theirs if it is a JSON object with such a customer_id, or if it is unreadable
     and its text holds such an id as a whole word. The rollups name no customers.
     """
-    ids = list(customer_ids)
+    ids = [customer_ids] if isinstance(customer_ids, str) else list(customer_ids)
     text = F.col("value").cast("string")
     word = f"(?<![A-Za-z0-9])(?:{'|'.join(map(re.escape, ids))})(?![A-Za-z0-9])"
     is_object = F.coalesce(F.schema_of_variant(F.try_parse_json(text)).startswith("OBJECT"), F.lit(False))

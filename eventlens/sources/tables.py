@@ -5,20 +5,27 @@ Parquet datasets partitioned by ``date`` (the UTC date of the event time, or of
 the window start for rollups), so that trailing reports, upserts and retention
 touch only the dates they need. A plain Parquet file at the same path, such as
 an export, reads the same way without the partition column.
+
+Every write holds the table's lock. A rewrite is staged whole beside the table before any old file
+goes; if the job dies while files are replaced, the next writer completes it first.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventlens.session import checkpoint_root, ensure_utc
 from eventlens.schema import DATE_PARTITION, TABLE_KEYS, TABLE_SCHEMAS, TABLE_TIME_COLUMN
+from eventlens.session import ensure_utc
+from eventlens.sources.locks import only_one
+
+#: Files that mark a staged rewrite as complete, and as carried out by a later writer.
+READY, DONE = "_READY", "_DONE"
 
 
 def table_path(root: str, name: str) -> str:
@@ -72,6 +79,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return df.select(*cols)
 
 
+def stream_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A table partitioned by date as a stream of the rows appended to it."""
+    ensure_utc(spark)
+    return spark.readStream.schema(partitioned_schema(name)).parquet(table_path(root, name))
+
+
 def stored_columns(df: DataFrame, name: str) -> DataFrame:
     """Only the declared columns of a table, in order (drops the partition column)."""
     return df.select(*[f.name for f in TABLE_SCHEMAS[name].fields])
@@ -97,7 +110,8 @@ def write_table(df: DataFrame, root: str, name: str, mode: str = "errorifexists"
     """Write rows as a date-partitioned table (used to create or append)."""
     ensure_utc(df.sparkSession)
     out = with_date(conform(df, name), name)
-    _by_date(out, name).write.mode(mode).partitionBy(DATE_PARTITION).parquet(table_path(root, name))
+    with only_writer(df.sparkSession, root, name):
+        _by_date(out, name).write.mode(mode).partitionBy(DATE_PARTITION).parquet(table_path(root, name))
 
 
 def touched_dates(batch: DataFrame, name: str) -> list:
@@ -112,19 +126,48 @@ def require_partitioned(spark: SparkSession, path: str) -> None:
         raise ValueError(f"{path} holds plain Parquet files; copy it with write_table before changing it")
 
 
-def _replace_dates(rows: DataFrame, name: str, path: str) -> None:
+def _replace_dates(rows: DataFrame, name: str, path: str, target_size: int = 0,
+                   check: Callable[[DataFrame], None] | None = None) -> None:
     """Overwrite the dates that rows hold, which may be read from the table itself.
 
-    They are written to a folder of their own under the checkpoint folder first, which is removed
-    once the table holds them.
+    They are written to a folder beside the table first, which is removed once the table holds them.
+    `check` may look at that copy and raise before anything is replaced. With target_size, each date
+    gets one file per full target_size bytes, one at least.
     """
     spark = rows.sparkSession
-    staging = f"{checkpoint_root(spark)}/replace-{uuid.uuid4().hex}"
+    staging = f"{path}.rewrites/{uuid.uuid4().hex}-{target_size}"
     _by_date(rows, name).write.parquet(staging)
-    (spark.read.schema(rows.schema).parquet(staging).repartitionByRange(DATE_PARTITION, TABLE_TIME_COLUMN[name])
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DATE_PARTITION).parquet(path))
-    fs, p = _fs_status(spark, staging)
-    fs.delete(p, True)
+    if check:
+        check(spark.read.parquet(staging))
+    fs, ready = _fs_status(spark, f"{staging}/{READY}")
+    fs.create(ready, False).close()
+    _put_dates(spark, staging, name, path)
+    fs.delete(ready.getParent(), True)
+
+
+def _put_dates(spark: SparkSession, staging: str, name: str, path: str) -> None:
+    """Overwrite dates with their staged copy. Doing it again, after a failure halfway, gives the same table."""
+    staged, size = spark.read.parquet(staging), int(staging.rsplit("-", 1)[1])
+    if size:
+        slots = date_files(staged).select(DATE_PARTITION, F.greatest(F.lit(1), F.floor(F.col("bytes") / size)).alias("slots"))
+        slot = F.pmod(F.xxhash64(TABLE_TIME_COLUMN[name], *TABLE_KEYS.get(name, ())), F.col("slots"))
+        dealt = staged.join(slots, DATE_PARTITION).withColumn("slot", slot).repartition(DATE_PARTITION, "slot").select(*staged.columns)
+    else:
+        dealt = _by_date(staged, name)
+    dealt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DATE_PARTITION).parquet(path)
+
+
+def finish_rewrites(spark: SparkSession, root: str, name: str) -> int:
+    """Complete the rewrites of a table that a crashed job left halfway; returns how many."""
+    path, n = table_path(root, name), 0
+    fs, folder = _fs_status(spark, f"{path}.rewrites")
+    for found in fs.listStatus(folder) if fs.exists(folder) else []:
+        staging = found.getPath().toString()
+        if table_exists(spark, f"{staging}/{READY}") and not table_exists(spark, f"{staging}/{DONE}"):
+            _put_dates(spark, staging, name, path)
+            fs.create(_fs_status(spark, f"{staging}/{DONE}")[1], False).close()
+            n += 1
+    return n
 
 
 def drop_dates(spark: SparkSession, path: str, name: str, days) -> None:
@@ -152,14 +195,14 @@ def drop_dates(spark: SparkSession, path: str, name: str, days) -> None:
         spark.sql(f"DROP TABLE IF EXISTS {table}")
 
 
-def upsert(spark: SparkSession, batch: DataFrame, root: str, name: str) -> int:
+def upsert(spark: SparkSession, batch: DataFrame, root: str, name: str, wait: float = 0) -> int:
     """Merge rows into a table on its key: new keys are inserted, existing keys replaced.
 
     Rows of other keys are left exactly as they were. Only the date partitions
     the batch touches are read and rewritten (dynamic partition overwrite), from a
     staged copy, so the write never reads the files it replaces. A table of plain
-    Parquet files is refused. Returns the number of dates rewritten. One
-    writer per table at a time; the rewrite of several dates is not atomic.
+    Parquet files is refused. Returns the number of dates rewritten. Another writer
+    of the table is given `wait` seconds to end.
     """
     ensure_utc(spark)
     keys = list(TABLE_KEYS[name])
@@ -170,35 +213,33 @@ def upsert(spark: SparkSession, batch: DataFrame, root: str, name: str) -> int:
     path = table_path(root, name)
     require_partitioned(spark, path)
     incoming = with_date(batch, name)
-    if table_exists(spark, path):
-        stored = read_table(spark, root, name).filter(F.col(DATE_PARTITION).isin(dates))
-        merged = stored.join(incoming.select(*keys), keys, "left_anti").unionByName(incoming)
-    else:
-        merged = incoming
-    _replace_dates(merged, name, path)
+    with only_writer(spark, root, name, wait):
+        if table_exists(spark, path):
+            stored = read_table(spark, root, name).filter(F.col(DATE_PARTITION).isin(dates))
+            merged = stored.join(incoming.select(*keys), keys, "left_anti").unionByName(incoming)
+        else:
+            merged = incoming
+        _replace_dates(merged, name, path)
     return len(dates)
 
 
 @contextmanager
-def only_writer(spark: SparkSession, root: str, name: str) -> Iterator[None]:
-    """Holds a lock file beside the table, so that a second job that asks for it is refused.
+def only_writer(spark: SparkSession, root: str, name: str, wait: float = 0) -> Iterator[None]:
+    """Holds the table's lock, so that any other writer is refused, or waits as long as it said.
 
-    After a crash the file stays; delete it once no job is running. Streaming ingest doesn't take
-    the lock: pause it while stored rows are rewritten.
+    A rewrite that a crashed job left halfway is completed first.
     """
-    fs, lock = _fs_status(spark, f"{table_path(root, name)}.lock")
-    if not fs.createNewFile(lock):
-        raise RuntimeError(f"another job is changing {name}: {lock} exists")
-    try:
+    with only_one(spark, f"{table_path(root, name)}.lock", wait) as first:
+        if first:
+            finish_rewrites(spark, root, name)
         yield
-    finally:
-        fs.delete(lock, False)
 
 
 def delete_rows(marked: DataFrame, root: str, name: str) -> tuple[int, int]:
     """Remove the stored rows that marked, the table with a boolean column gone, says; returns (deleted, kept).
 
-    Only dates that hold such rows are rewritten; a null mark keeps the row.
+    Only dates that hold such rows are rewritten; a null mark keeps the row. The caller holds the
+    table's lock; after a failure halfway, running it again deletes the rest.
     """
     spark, path = marked.sparkSession, table_path(root, name)
     if not is_partitioned(spark, path):
@@ -222,9 +263,7 @@ def date_files(table: DataFrame) -> DataFrame:
 def compact(spark: SparkSession, root: str, name: str, dates, target_size: int = 128 << 20) -> int:
     """Rewrite the given date partitions into one file per full target_size bytes (one at least).
 
-    The rows are staged under the checkpoint folder and counted before the old files go; if
-    the replacement fails halfway, the staged copy stays there. Returns the number of dates
-    rewritten. One writer per table at a time.
+    The staged copy is counted before the old files go. Returns the number of dates rewritten.
     """
     ensure_utc(spark)
     dates = sorted(set(dates))
@@ -233,16 +272,12 @@ def compact(spark: SparkSession, root: str, name: str, dates, target_size: int =
     path = table_path(root, name)
     if not is_partitioned(spark, path):
         raise ValueError(f"{path} is not a date-partitioned table")
-    rows = read_table(spark, root, name).filter(F.col(DATE_PARTITION).isin(dates))
-    staging = f"{checkpoint_root(spark)}/compact-{uuid.uuid4().hex}"
-    _by_date(rows, name).write.partitionBy(DATE_PARTITION).parquet(staging)
-    staged = spark.read.schema(rows.schema).parquet(staging)
-    if staged.count() != read_table(spark, root, name).filter(F.col(DATE_PARTITION).isin(dates)).count():
-        raise RuntimeError(f"{path} changed while it was compacted; nothing was replaced")
-    slots = date_files(staged).select(DATE_PARTITION, F.greatest(F.lit(1), F.floor(F.col("bytes") / target_size)).alias("slots"))
-    slot = F.pmod(F.xxhash64(TABLE_TIME_COLUMN[name], *TABLE_KEYS.get(name, ())), F.col("slots"))
-    (staged.join(slots, DATE_PARTITION).withColumn("slot", slot).repartition(DATE_PARTITION, "slot").select(*rows.columns)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DATE_PARTITION).parquet(path))
-    fs, p = _fs_status(spark, staging)
-    fs.delete(p, True)
+    with only_writer(spark, root, name):
+        rows = read_table(spark, root, name).filter(F.col(DATE_PARTITION).isin(dates))
+
+        def check(staged: DataFrame) -> None:
+            if staged.count() != rows.count():
+                raise RuntimeError(f"the copy of {path} doesn't hold as many rows; nothing was replaced")
+
+        _replace_dates(rows, name, path, target_size, check)
     return len(dates)

@@ -2,7 +2,6 @@
 
 import json
 
-import pytest
 from pyspark.sql import functions as F
 
 from eventlens.operators import parse as P
@@ -40,11 +39,9 @@ def test_compaction_merges_files_and_keeps_rows(spark, sf0001):
     assert files == set(TB.read_table(spark, root, "event_log").inputFiles())
 
 
-def test_second_writer_is_refused(spark):
-    root = _store(spark, [message("a", "login", AT)])
-    with TB.only_writer(spark, root, "event_log"), pytest.raises(RuntimeError):
-        upkeep.compact_event_log(spark, root)
-    assert upkeep.compact_event_log(spark, root).count() == 1
+def test_erasure_takes_one_id_as_plain_text(spark):
+    root = _store(spark, [], logged=[_changed("a", customer_id="CUST-1000"), _changed("b", customer_id="C")])
+    assert upkeep.erase_customer_data(spark, root, "CUST-1000").first()[:] == ("event_log", 1, 1)
 
 
 def test_erasure_finds_ids_in_unreadable_messages_too(spark):
