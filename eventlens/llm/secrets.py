@@ -7,7 +7,6 @@ import re
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from eventlens.llm.rows import add_columns
@@ -20,6 +19,8 @@ _ASSIGN_HINTS = (b"passw", b"secret", b"token", b"api")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+#: Characters beside a known secret, in one string with it, that are judged on their own.
+LEAST_REST = 8
 
 #: Least bits per character over a window of 20, by the narrowest class that holds the candidate:
 #: digits, hexadecimal, letters of one case, letters, and all signs of base 64.
@@ -88,16 +89,29 @@ def scan(text: str, allow: re.Pattern) -> list[tuple[int, int, int]]:
     if "AKIA" in text:
         found += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
-    known = sorted(found)
+    known, at = sorted(found), 0
     for m in _CANDIDATE.finditer(text):
-        if any(a < m.end() and m.start() < b for a, _, b in known) or allow.fullmatch(m[0]) or joined_words(m[0]):
-            continue
-        least = next(bits for chars, bits in CLASSES if chars.fullmatch(m[0]))
-        if least < math.inf and peak_entropy(m[0]) >= least:
-            found.append((m.start(), 3, m.end()))
+        while at < len(known) and known[at][2] <= m.start():
+            at += 1
+        # What known secrets leave of the string, from left to right.
+        pieces, start, near = [], m.start(), at
+        while near < len(known) and known[near][0] < m.end():
+            pieces.append((start, known[near][0]))
+            start, near = max(start, known[near][2]), near + 1
+        pieces.append((start, m.end()))
+        at = max(at, near - 1)
+        found += [(a, 3, b) for a, b in pieces if b - a >= (LEAST_REST if len(pieces) > 1 else WINDOW) and _random(text[a:b], allow)]
     return sorted(found)
 
 
+def _random(text: str, allow: re.Pattern) -> bool:
+    """Whether a string is as random as its characters allow; shorter ones than a window need less in proportion."""
+    if allow.fullmatch(text) or joined_words(text):
+        return False
+    least = next(bits for chars, bits in CLASSES if chars.fullmatch(text))
+    return least < math.inf and peak_entropy(text) >= least * math.log2(min(len(text), WINDOW)) / math.log2(WINDOW)
+
+
 def find_secrets(docs: DataFrame, text: str = "text", allow: tuple[str, ...] = ALLOW) -> DataFrame:
     """docs with the column secrets: spans (kind, start, end) by start, then kind; none for a null text.
 
@@ -120,12 +134,19 @@ def find_secrets(docs: DataFrame, text: str = "text", allow: tuple[str, ...] = A
 
 
 def redact(docs: DataFrame, text: str = "text", mark: str = "[SECRET]", allow: tuple[str, ...] = ALLOW) -> DataFrame:
-    """docs with each secret in the text replaced by `mark`; overlapping ones by a single mark."""
-    found = find_secrets(docs.withColumnRenamed("secrets", "__own_secrets"), text, allow)
-    columns = [F.col("__own_secrets").alias("secrets") if c == "secrets" else F.col(c) for c in docs.columns]
-    pieces = F.expr(f"""aggregate(secrets, named_struct('done', '', 'at', 0),
-        (s, p) -> CASE WHEN p.start >= s.at
-            THEN named_struct('done', concat(s.done, substring(`{text}`, s.at + 1, p.start - s.at), '{mark}'), 'at', p.end)
-            ELSE named_struct('done', s.done, 'at', greatest(s.at, p.end)) END,
-        s -> concat(s.done, substring(`{text}`, s.at + 1)))""")
-    return found.withColumn(text, F.when(F.size("secrets") > 0, pieces).otherwise(F.col(text))).select(*columns)
+    """docs with each secret in the text replaced by `mark`; overlapping or touching ones by a single mark."""
+
+    def prepare():
+        allowed = re.compile("|".join(f"(?:{x})" for x in allow) or r"(?!)")
+
+        def clean(own: str | None) -> str | None:
+            parts, at = [], 0
+            for start, _, end in scan(own or "", allowed):
+                if start > at or not parts:
+                    parts += [own[at:start], mark]
+                at = max(at, end)
+            return "".join(parts) + own[at:] if parts else own
+
+        return lambda values: [pa.array(map(clean, values.to_pylist()), pa.string())]
+
+    return add_columns(docs, text, [StructField(text, StringType())], prepare).select(*docs.columns)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField
 
 from eventlens.llm.components import connected
-from eventlens.llm.rows import add_columns, cut
+from eventlens.llm.rows import add_columns, cut, join_many
 
 BITS = 64
 SEED = 42
@@ -79,11 +79,11 @@ def components(marked: DataFrame, id: str, max_bits: int, max_bucket: int = MAX_
     """marked (id, fingerprint) with component_id; see near_duplicates."""
     nodes = cut(marked.groupBy("fingerprint").agg(F.min(id).alias("first_id")))
     labels = connected(links(nodes.select("fingerprint"), max_bits, max_bucket))
-    named = nodes.join(labels, nodes.fingerprint == labels.node, "left").select(
-        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
+    named = cut(nodes.join(labels, nodes.fingerprint == labels.node, "left").select(
+        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")))
     smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = named.join(smallest, "component").select("fingerprint", "component_id")
-    return marked.join(named, "fingerprint").select(id, "fingerprint", "component_id")
+    named = join_many(named, smallest, "component", "fingerprint").select("fingerprint", "component_id")
+    return join_many(marked, named, "fingerprint", id).select(id, "fingerprint", "component_id")
 
 
 def links(nodes: DataFrame, max_bits: int, max_bucket: int = MAX_BUCKET) -> DataFrame:

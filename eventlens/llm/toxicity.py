@@ -10,6 +10,7 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from unicodedata import category, normalize
 
 import ahocorasick
 import numpy as np
@@ -20,9 +21,11 @@ from pyspark.sql.types import DoubleType, StructField
 
 from eventlens.llm.rows import add_columns, sample, smallest
 
-#: Letters of other scripts that look Latin, and digits read as letters. One, capital i and l look
-#: alike, so all of them become i, in the lexicon too.
-HOMOGLYPHS = dict(zip("авекмнорстухіјѕԁԛԝαβεικνορτυχ", "abekmhopctyxijsdqwabeikvoptux"))
+#: Letters that look like Latin ones: capitals by their own look, then small letters of other scripts, then
+#: Latin letters with strokes. Digits are read as letters; one, capital i and l look alike, so all of
+#: them become i, in the lexicon too.
+CAPITALS = dict(zip("ΑΒΕΖΗΙΚΜΝΟΡΤΥΧАВЕКМНОРСТУХІЈЅ", "abezhikmnoptyxabekmhopctyxijs"))
+HOMOGLYPHS = dict(zip("авекмнорстухіјѕԁԛԝһӏαβγεηικμνορστυχωıłøđħŧɡɑ", "abekmhopctyxijsdqwhiabyenikuvopotuxwiiodhtga"))
 DIGITS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "l": "i"}
 
 #: Phrases in which a listed word is harmless.
@@ -37,11 +40,15 @@ MAX_CALIBRATION = 4_000
 
 
 class _Fold(dict):
-    """Translation table filled as characters occur; signs and white space become a space."""
+    """Translation table filled as characters occur; signs and white space become a space.
+
+    Wide, bold and other styled letters become plain ones; accents and invisible characters go.
+    """
 
     def __missing__(self, code: int) -> str:
-        x = chr(code).lower()
-        self[code] = out = "".join(DIGITS.get(c, HOMOGLYPHS.get(c, c)) for c in x) if x.isalnum() else " "
+        plain = normalize("NFKD", CAPITALS.get(chr(code), chr(code))).lower()
+        kept = [HOMOGLYPHS.get(c, c) for c in plain if category(c) not in ("Mn", "Me", "Cf")]
+        self[code] = out = "".join(DIGITS.get(c, c) if c.isalnum() else " " for c in kept)
         return out
 
 
@@ -86,7 +93,12 @@ class Matcher:
                 excepted.append((start, end))
             else:
                 best[start] = max(best.get(start, (0, 0.0)), (size, weight))
-        total = sum(w for start, (_, w) in best.items() if not any(a <= start < b for a, b in excepted))
+        excepted.sort(reverse=True)
+        total, covered = 0.0, -1
+        for start in sorted(best):
+            while excepted and excepted[-1][0] <= start:
+                covered = max(covered, excepted.pop()[1])
+            total += best[start][1] * (start >= covered)
         return total / math.log(8 + folded.count(" "))
 
 
