@@ -175,17 +175,19 @@ def _rare_pairs(sets: DataFrame, percent: int) -> DataFrame:
     """All pairs of sets (key, n, component, shingles) that may be alike, but for those of one component.
 
     With its shingles in the order of how many sets hold them, a set must have one of its first in common
-    with those of every set alike: it can miss no more than 100 - percent in 100. So sets that only
-    share a frequent passage make no pair.
+    with those of every set alike: it can miss no more than 100 - percent in 100. Where the first shingle
+    in common stands also bounds how many can follow. So sets that share frequent passages only make no pair.
     """
     each = sets.select("key", "n", "component", F.explode("shingles").alias("shingle"))
     seen = cut(each.groupBy("shingle").count())
     ordered = join_many(each, seen, "shingle", "key", seen).groupBy("key", "n", "component").agg(
         F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("all"))
     first = F.slice("all", 1, F.expr(f"CAST(n - (n * {percent} + 99) DIV 100 + 1 AS int)"))
-    rare = cut(ordered.select("key", "n", "component", F.explode(first).alias("x")).filter("x.count > 1").select(
-        "key", "n", "component", "x.shingle"))
-    both = rare.join(rare.toDF("b", "m", "component_2", "shingle"), "shingle").filter("key < b AND component <> component_2")
+    rare = cut(ordered.select("key", "n", "component", F.posexplode(first).alias("at", "x")).filter("x.count > 1").select(
+        "key", "n", "component", (F.col("n") - F.col("at")).alias("left"), "x.shingle"))
+    enough = (100 + percent) * F.least("left", "left_2") >= percent * (F.col("n") + F.col("m"))
+    both = rare.join(rare.toDF("b", "m", "component_2", "left_2", "shingle"), "shingle").filter(
+        "key < b AND component <> component_2").filter(enough)
     return both.select(F.col("key").alias("a"), "n", "b", "m")
 
 
