@@ -6,13 +6,10 @@ from decimal import Decimal
 
 from eventlens import schema as S
 from eventlens.operators import parse as P
+from tests.helpers import message
 
 T0 = dt.datetime(2026, 12, 1, 12, 0, tzinfo=dt.timezone.utc)
-BASE = {
-    "event_id": "tent-order", "event_type": "purchase", "customer_id": "CUST-7031", "session_id": "visit-19",
-    "product_id": "PROD-555", "category": "Sports", "price": 84.35, "quantity": 3, "country": "Canada",
-    "device": "Mobile", "payment_method": "Google Pay", "timestamp": "2026-11-17T21:45:09.5-05:00",
-}
+BASE = json.loads(message("tent-order", "purchase", "2026-11-17T21:45:09.5-05:00"))
 
 
 def records(spark, values, topic="orders"):
@@ -39,11 +36,18 @@ def errors_of(spark, values):
     return [r.errors for r in out]
 
 
-def test_base_event_parses_with_revenue(spark):
-    r = P.parse_records(records(spark, [BASE])).collect()[0]
-    assert r.event_id == "tent-order" and r.category == "Sports" and r.kafka_topic == "orders"
-    assert r.price == Decimal("84.35") and r.revenue == Decimal("253.05")
-    assert r.event_time == dt.datetime(2026, 11, 18, 2, 45, 9, 500000)
+def test_valid_messages_become_whole_typed_rows(spark):
+    refund = message("r1", "purchase ", "2026-03-29T00:30:00+01:00", "Électronique", -0.125, 7, "s", "tv", "Peru")
+    visit = message("v1", "login", "2026-02-28T23:59:59.999999Z", "Books", 0, 0, "s", "tv", "Peru")
+    text = ("event_id", "event_type", "customer_id", "session_id", "product_id", "category", "country", "device", "payment_method", "kafka_topic")
+    found = P.parse_records(records(spark, [refund.decode(), visit.decode()], "payments")).orderBy("event_id").collect()
+    same = ("CUST-4417", "s", "PROD-308")
+    assert [tuple(r[c] for c in text) for r in found] == [
+        ("r1", "purchase ", *same, "Électronique", "Peru", "tv", "Google Pay", "payments"),
+        ("v1", "login", *same, "Books", "Peru", "tv", "Google Pay", "payments")]
+    assert [(r.price, r.quantity, r.revenue, r.event_time) for r in found] == [
+        (Decimal("-0.13"), 7, Decimal("-0.91"), dt.datetime(2026, 3, 28, 23, 30)),
+        (Decimal("0.00"), 0, Decimal("0.00"), dt.datetime(2026, 2, 28, 23, 59, 59, 999999))]
 
 
 def test_unreadable_values_have_every_field_missing(spark):
@@ -67,7 +71,7 @@ def test_number_in_string_field_becomes_text(spark):
 
 
 def test_numbers_keep_the_text_they_were_sent_as(spark):
-    raw = json.dumps(BASE).replace('"CUST-7031"', "12.50").replace('"PROD-555"', "1e3").replace('"visit-19"', "100.0")
+    raw = json.dumps(BASE).replace('"CUST-4417"', "12.50").replace('"PROD-308"', "1e3").replace('"visit-a7"', "100.0")
     r = P.parse_records(records(spark, [raw])).collect()[0]
     assert (r.customer_id, r.product_id, r.session_id) == ("12.50", "1e3", "100.0")
 
