@@ -5,8 +5,8 @@ takes half the hash evaluations. Values are banded; sets that agree in a band ar
 every link is confirmed on the full sets.
 
 Large groups of copies would make far too many pairs. Equal sets are one node, and sets of one
-component needn't be compared. So each set is first compared with one of another component that
-shares a band, for as long as that links many. Candidates left over are paired by rare shingles.
+component needn't be compared. So each set is first compared with one of another component, that
+which shares most bands with it, for as long as that links many. Candidates left over are paired by rare shingles.
 """
 
 from __future__ import annotations
@@ -154,13 +154,15 @@ def connected_sets(docs: DataFrame, nodes: DataFrame, text: str, words: int, per
     sets = cut(full_sets(docs, text, words, members.select("key").distinct()))
     named, links = members, None
     while True:
-        # Which set speaks for its component in a bucket changes by round.
-        one = F.struct("component", F.xxhash64("key", F.lit(0 if links is None else links.count())), "key", "n")
+        # Which sets speak for a bucket changes by round, but is the same in all buckets: so those alike meet in many.
+        turn = F.lit(0 if links is None else links.count())
+        one = F.struct(F.xxhash64("component", turn).alias("place"), "component", F.xxhash64("key", turn), "key", "n")
         mixed = cut(named.groupBy("bucket").agg(F.min(one).alias("low"), F.max(one).alias("high"), F.count("*").alias("count")).filter(
             "low.component <> high.component"))
         rest = cut(join_many(named, mixed.drop("count"), "bucket", "key", mixed))
         other = F.when(F.col("component") == F.col("low.component"), F.col("high")).otherwise(F.col("low"))
-        pairs = cut(rest.groupBy(F.col("key").alias("a"), "n").agg(F.min(F.struct(other.key.alias("key"), other.n.alias("n"))).alias("other")))
+        best = F.mode(F.struct(other.key.alias("key"), other.n.alias("n")), True)
+        pairs = cut(rest.groupBy(F.col("key").alias("a"), "n").agg(best.alias("other")))
         found = _confirmed(pairs.select("a", "n", F.col("other.key").alias("b"), F.col("other.n").alias("m")), sets, percent)
         links = found if links is None else cut(links.union(found))
         groups = cut(connected(links)).withColumnRenamed("node", "key")
