@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from eventlens.plans import backfill, checks, feed, log_reports, monitoring, publish, rebuild, reports, retention, sessions, upkeep
+from eventlens.plans import backfill, checks, feed, log_reports, monitoring, publish, rebuild, reports, retention, session_counts, sessions, upkeep
 from eventlens.sources import generate
 
-_MODULES = (rebuild, reports, log_reports, feed, checks, monitoring, retention, publish, sessions, upkeep)
+_MODULES = (rebuild, reports, log_reports, feed, checks, monitoring, retention, publish, sessions, session_counts, upkeep)
 _EXCLUDED = {"cutoff_of", "valid_messages", "counter_samples", "encode_events", "send_events", "start_sending"}
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.timecols import instant, seconds_between, ts_lit
@@ -65,6 +65,18 @@ def transitions(timeline: DataFrame, rule: str) -> DataFrame:
                     "severity"))
 
 
+def incidents(changes: DataFrame, hold_seconds: int, interval_seconds: int = 60) -> DataFrame:
+    """One row per breach that fired, from the notifications of one or more rules with the same hold.
+
+    breach_start is its first breaching tick, resolved_at null while it lasts.
+    """
+    held = -(-hold_seconds // interval_seconds) * interval_seconds
+    following = F.lead("tick").over(Window.partitionBy("rule").orderBy("tick"))  # firing and resolved take turns
+    return (changes.withColumn("resolved_at", following).filter("transition = 'firing'")
+            .select("rule", (F.col("tick") - F.make_dt_interval(secs=F.lit(held))).alias("breach_start"),
+                    F.col("tick").alias("firing_at"), "resolved_at", "severity"))
+
+
 def whole_minutes(value: dt.datetime, up: bool) -> dt.datetime:
     """Round an instant to a whole minute, up or down."""
     floor = value.replace(second=0, microsecond=0)

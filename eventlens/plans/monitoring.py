@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens import config as C
@@ -68,9 +68,18 @@ def request_rate_by_handler(spark: SparkSession, root: str, window_seconds: int
     return counter_rate(counter_samples(spark, root), SERIES, ["handler"], window_seconds)
 
 
+def up_samples(samples: DataFrame) -> DataFrame:
+    """The scrapes of the API's instances among metric samples, NaN dropped."""
+    return samples.filter((F.col("metric") == "up") & (F.col("job") == "api") & ~F.isnan("value"))
+
+
 def _up(spark, root) -> DataFrame:
-    ms = _samples(spark, root)
-    return ms.filter((F.col("metric") == "up") & (F.col("job") == "api") & ~F.isnan("value"))
+    return up_samples(_samples(spark, root))
+
+
+def latest_sample() -> Column:
+    """Aggregate: a minute's latest sample; of several at that instant, the one with the smallest value."""
+    return F.max(F.struct("ts", (-F.col("value")).alias("neg"), "value"))
 
 
 def availability_by_instance_day(spark: SparkSession, root: str) -> DataFrame:
@@ -89,11 +98,15 @@ def _availability_timeline(spark, root, start=None, end=None) -> DataFrame:
             lo = hi = dt.datetime(1970, 1, 1, 0, 0, 30, tzinfo=C.UTC)
         start = A.whole_minutes(instant(lo), up=True) if start is None else instant(start)
         end = A.whole_minutes(instant(hi), up=False) if end is None else instant(end)
-    latest = (up.groupBy(floor_to(F.col("ts"), 60).alias("minute"))
-              .agg(F.max(F.struct("ts", (-F.col("value")).alias("neg"), "value")).alias("s")))
+    latest = up.groupBy(floor_to(F.col("ts"), 60).alias("minute")).agg(latest_sample().alias("s"))
+    return availability_ticks(latest, start, end)
+
+
+def availability_ticks(latest: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
+    """The API-down rule at each minute from start to end, from the latest sample (s) of each minute."""
     per_tick = (A.trailing_minutes(latest, "minute", 5)
                 .groupBy("tick").agg(F.max("s").alias("s")))
-    t = A.ticks(spark, start, end).join(per_tick, "tick", "left").select("tick", F.col("s.value").alias("value"))
+    t = A.ticks(latest.sparkSession, start, end).join(per_tick, "tick", "left").select("tick", F.col("s.value").alias("value"))
     rule, severity, hold = API_DOWN
     return A.alert_states(t, F.col("value").isNull() | (F.col("value") < 1), start, hold, severity)
 
@@ -112,8 +125,13 @@ def _stall_timeline(spark, root, start=STALL_START, end=STALL_END) -> DataFrame:
     start, end = instant(start), instant(end)
     log = between(read_table(spark, root, "event_log"), "event_time", start - dt.timedelta(minutes=5), end)
     per_minute = log.groupBy(floor_to(F.col("event_time"), 60).alias("minute")).agg(F.count(F.lit(1)).alias("n"))
+    return stall_ticks(per_minute, start, end)
+
+
+def stall_ticks(per_minute: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
+    """The stall rule at each minute from start to end, from the number of events (n) of each minute."""
     per_tick = A.trailing_minutes(per_minute, "minute", 5).groupBy("tick").agg(F.sum("n").alias("n"))
-    t = (A.ticks(spark, start, end).join(per_tick, "tick", "left")
+    t = (A.ticks(per_minute.sparkSession, start, end).join(per_tick, "tick", "left")
          .select("tick", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("event_count")))
     rule, severity, hold = NO_NEW_EVENTS
     return A.alert_states(t, F.col("event_count") < 1, start, hold, severity)
@@ -215,3 +233,10 @@ FROM ({_AVAILABILITY_TIMELINE_SQL}) WHERE firing_started OR resolved
 UNION ALL
 SELECT 'no-new-events', tick, CASE WHEN firing_started THEN 'firing' ELSE 'resolved' END, severity
 FROM ({_STALL_TIMELINE_SQL}) WHERE firing_started OR resolved"""
+# Incidents with the same brute-force timelines: a breach that fired, from its first breaching tick to the next ok one.
+ALERT_INCIDENTS_SQL = f"""
+WITH t AS ({ALERT_TRANSITIONS_SQL}),
+n AS (SELECT *, LEAD(tick) OVER (PARTITION BY rule ORDER BY tick) AS resolved_at FROM t)
+SELECT rule, tick - CASE rule WHEN 'api-down' THEN INTERVAL 2 MINUTE ELSE INTERVAL 5 MINUTE END AS breach_start,
+       tick AS firing_at, resolved_at, severity
+FROM n WHERE transition = 'firing'"""

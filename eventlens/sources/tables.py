@@ -60,6 +60,13 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def finished_parts(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in path that a job wrote to the end, in order; a crashed job's are left out."""
+    fs, p = _fs_status(spark, path)
+    found = [st.getPath() for st in fs.listStatus(p)] if fs.exists(p) else []
+    return sorted(f.getName() for f in found if table_exists(spark, f"{f}/_SUCCESS"))
+
+
 def partitioned_schema(name: str) -> T.StructType:
     return T.StructType(list(TABLE_SCHEMAS[name].fields) + [T.StructField(DATE_PARTITION, T.DateType())])
 
