@@ -188,15 +188,16 @@ def learn(texts: DataFrame, counts: DataFrame, max_depth: int = MAX_DEPTH) -> Tr
     weights = counts.select("key", "n", F.lit(1).alias("known"), single.alias("base"), single.alias("tree"))
     held = []
     for depth in range(1, max_depth + 1):
-        counted = _count_longer(texts, depth + 1, _marks(last.filter(F.col("n") >= LEAST), total), total).persist()
-        longer = counted.join(last.select(F.col("key").alias("suffix"), F.col("chance").alias("shorter")), "suffix")
+        counted = _count_longer(texts, depth + 1, _marks(last.filter(F.col("n") >= LEAST), total), total)
+        longer = counted.join(last.select(F.col("key").alias("suffix"), F.col("chance").alias("shorter")), "suffix").drop("suffix")
+        longer = longer.repartition("context").persist()  # shuffled once for both uses below
         states = cut(_states(longer, last, total))
         own = (F.col("n") - DISCOUNT) / F.col("seen")
         last = longer.join(states, "context", "left").select(
             "key", "context", "n", F.coalesce(own, "shorter").alias("chance"),
             (F.log10(own / F.col("shorter")) - F.col("fallback")).alias("change")).persist()
         last.count()
-        counted.unpersist()
+        longer.unpersist()
         tree.levels.append(last.drop("change"))
         held.append(last)
         for key, n, change in (("key", "n", "change"), ("context", "seen", "fallback")):
