@@ -186,26 +186,20 @@ def learn(texts: DataFrame, counts: DataFrame, max_depth: int = MAX_DEPTH) -> Tr
     last = counts.select("key", "n", ((F.col("n") + 1) / 10**tree.rest).alias("chance"))
     single = F.log10(F.col("n") + 1.0)
     weights = counts.select("key", "n", F.lit(1).alias("known"), single.alias("base"), single.alias("tree"))
-    held = []
     for depth in range(1, max_depth + 1):
         counted = _count_longer(texts, depth + 1, _marks(last.filter(F.col("n") >= LEAST), total), total)
         longer = counted.join(last.select(F.col("key").alias("suffix"), F.col("chance").alias("shorter")), "suffix").drop("suffix")
-        longer = longer.repartition("context").persist()  # shuffled once for both uses below
+        longer = cut(longer)
         states = cut(_states(longer, last, total))
         own = (F.col("n") - DISCOUNT) / F.col("seen")
-        last = longer.join(states, "context", "left").select(
+        last = cut(longer.join(states, "context", "left").select(
             "key", "context", "n", F.coalesce(own, "shorter").alias("chance"),
-            (F.log10(own / F.col("shorter")) - F.col("fallback")).alias("change")).persist()
-        last.count()
-        longer.unpersist()
+            (F.log10(own / F.col("shorter")) - F.col("fallback")).alias("change")))
         tree.levels.append(last.drop("change"))
-        held.append(last)
         for key, n, change in (("key", "n", "change"), ("context", "seen", "fallback")):
             changed = (last if key == "key" else states).filter(F.col(change).isNotNull())
             weights = weights.union(changed.select(key, n, F.lit(0), F.lit(0.0), change))
     tree.weights = cut(weights.groupBy("key").agg(F.max("n").alias("n"), *(F.sum(c).alias(c) for c in ("known", "base", "tree"))))
-    for level in held:
-        level.unpersist()
     return tree
 
 

@@ -13,6 +13,8 @@ from pyspark.sql.types import StructField, StructType
 
 #: Text bytes handled at once inside a task; longer single texts are still handled whole.
 CHUNK_BYTES = 4 << 20
+#: Spark's setting to remove a query's shuffle files when it ends.
+_TIDY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def add_columns(df: DataFrame, column: str, fields: list[StructField],
@@ -103,6 +105,8 @@ def sample(df: DataFrame, n: int, key: str) -> DataFrame:
 def cut(df: DataFrame) -> DataFrame:
     """df written to the session's checkpoint folder, so later reads don't compute it again.
 
+    The files shuffled on the way there are removed.
+
     The folder is the one named in spark.checkpoint.dir. A local session without that setting
     gets a new temporary folder; a cluster without it is an error.
     """
@@ -112,7 +116,12 @@ def cut(df: DataFrame) -> DataFrame:
         if not root and not sc.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
         sc.setCheckpointDir(root or tempfile.mkdtemp(prefix="checkpoints-"))
-    return df.checkpoint()
+    before = df.sparkSession.conf.get(_TIDY)
+    df.sparkSession.conf.set(_TIDY, "true")
+    try:
+        return df.select("*").checkpoint()  # a query takes the setting over when it is made
+    finally:
+        df.sparkSession.conf.set(_TIDY, before)
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
