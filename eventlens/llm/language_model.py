@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from eventlens.llm.rows import chunks, cut
+from eventlens.llm.rows import chunks, cut, tidied
 
 MAX_DEPTH = 3
 #: Times a sequence has to occur to be listed after its context, whatever the size of the corpus.
@@ -136,7 +136,8 @@ def _marks(keys: DataFrame, total: int) -> np.ndarray:
     size = _mark_bits(total)
     slots = keys.groupBy(F.shiftrightunsigned("key", 64 - size).alias("slot")).agg(
         F.expr("bit_or(shiftleft(1L, cast(key & 63 AS int)))").alias("bits"))
-    return _gathered(slots, size)
+    with tidied(keys.sparkSession):
+        return _gathered(slots.select("*"), size)
 
 
 def _mark_bits(total: int) -> int:
@@ -186,20 +187,26 @@ def learn(texts: DataFrame, counts: DataFrame, max_depth: int = MAX_DEPTH) -> Tr
     last = counts.select("key", "n", ((F.col("n") + 1) / 10**tree.rest).alias("chance"))
     single = F.log10(F.col("n") + 1.0)
     weights = counts.select("key", "n", F.lit(1).alias("known"), single.alias("base"), single.alias("tree"))
+    held = []
     for depth in range(1, max_depth + 1):
         counted = _count_longer(texts, depth + 1, _marks(last.filter(F.col("n") >= LEAST), total), total)
         longer = counted.join(last.select(F.col("key").alias("suffix"), F.col("chance").alias("shorter")), "suffix").drop("suffix")
-        longer = cut(longer)
+        longer = longer.repartition("context").persist()  # shuffled once for both uses below
         states = cut(_states(longer, last, total))
         own = (F.col("n") - DISCOUNT) / F.col("seen")
-        last = cut(longer.join(states, "context", "left").select(
+        last = longer.join(states, "context", "left").select(
             "key", "context", "n", F.coalesce(own, "shorter").alias("chance"),
-            (F.log10(own / F.col("shorter")) - F.col("fallback")).alias("change")))
+            (F.log10(own / F.col("shorter")) - F.col("fallback")).alias("change")).persist()
+        last.count()
+        longer.unpersist()
         tree.levels.append(last.drop("change"))
+        held.append(last)
         for key, n, change in (("key", "n", "change"), ("context", "seen", "fallback")):
             changed = (last if key == "key" else states).filter(F.col(change).isNotNull())
             weights = weights.union(changed.select(key, n, F.lit(0), F.lit(0.0), change))
     tree.weights = cut(weights.groupBy("key").agg(F.max("n").alias("n"), *(F.sum(c).alias(c) for c in ("known", "base", "tree"))))
+    for level in held:
+        level.unpersist()
     return tree
 
 
@@ -234,7 +241,8 @@ def _count_longer(texts: DataFrame, length: int, marks: np.ndarray, total: int)
         return pa.table([pa.array(slots.astype(np.int64)), _long(marked)], ["slot", "bits"])
 
     parts = _each(texts, deal_parts, "range long, parts binary")
-    repeated = _gathered(parts.groupBy("range").applyInArrow(repeated_parts, "slot long, bits long"), size)
+    with tidied(texts.sparkSession):
+        repeated = _gathered(parts.groupBy("range").applyInArrow(repeated_parts, "slot long, bits long"), size)
 
     def deal(values: pa.Array) -> pa.RecordBatch:
         keys, shorter, at = places(values)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -116,12 +117,19 @@ def cut(df: DataFrame) -> DataFrame:
         if not root and not sc.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
         sc.setCheckpointDir(root or tempfile.mkdtemp(prefix="checkpoints-"))
-    before = df.sparkSession.conf.get(_TIDY)
-    df.sparkSession.conf.set(_TIDY, "true")
+    with tidied(df.sparkSession):
+        return df.select("*").checkpoint()
+
+
+@contextmanager
+def tidied(spark: SparkSession) -> Iterator[None]:
+    """Queries made in here remove their shuffle files when they end; Spark makes them anew should it need them."""
+    before = spark.conf.get(_TIDY)
+    spark.conf.set(_TIDY, "true")
     try:
-        return df.select("*").checkpoint()  # a query takes the setting over when it is made
+        yield
     finally:
-        df.sparkSession.conf.set(_TIDY, before)
+        spark.conf.set(_TIDY, before)
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
