@@ -24,11 +24,11 @@ def rank_of(n: Column, p: Decimal) -> Column:
 
 
 def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
-                    probs: Mapping[str, Decimal], bin_width: int,
+                    probs: Mapping[str, Decimal], bin_width: int | Column,
                     extra_aggs: Sequence[Column] = ()) -> DataFrame:
     """Per group: n, the value at ascending rank ceil(p n) for each named p, and extra aggregates.
 
-    value_col must be integral. extra_aggs are aggregates evaluated per
+    value_col must be integral. bin_width may be a column that is equal within a group. extra_aggs are aggregates evaluated per
     (group, bin) in the same pass; those named ``max_*`` are folded per group
     by max and those named ``sum_*`` by sum.
     """
