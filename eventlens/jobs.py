@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from eventlens.plans import backfill, checks, customers, feed, forecast, log_reports, monitoring, publish, rebuild, reports, retention, session_counts, sessions, upkeep
+from eventlens.plans import backfill, catch_up, checks, customers, feed, forecast, log_reports, monitoring, publish, rebuild, reports, retention, session_counts, sessions, upkeep
 from eventlens.sources import generate
 
-_MODULES = (rebuild, reports, log_reports, feed, checks, monitoring, retention, publish, sessions, session_counts, customers, forecast, upkeep)
+_MODULES = (rebuild, reports, log_reports, feed, checks, monitoring, retention, publish, sessions, session_counts, customers, forecast, catch_up, upkeep)
 _EXCLUDED = {"cutoff_of", "valid_messages", "counter_samples", "encode_events", "send_events", "start_sending"}
 
 

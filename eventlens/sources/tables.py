@@ -24,7 +24,7 @@ from eventlens.schema import DATE_PARTITION, TABLE_KEYS, TABLE_SCHEMAS, TABLE_TI
 from eventlens.session import ensure_utc
 from eventlens.sources.locks import only_one
 
-#: Files that mark a staged rewrite as complete, and as carried out by a later writer.
+#: Files that mark a staged rewrite as complete, and staged rows as dealt with.
 READY, DONE = "_READY", "_DONE"
 
 
@@ -67,6 +67,12 @@ def finished_parts(spark: SparkSession, path: str) -> list[str]:
     return sorted(f.getName() for f in found if table_exists(spark, f"{f}/_SUCCESS"))
 
 
+def mark_done(spark: SparkSession, folder: str) -> None:
+    """Note in a folder of staged rows that they were dealt with."""
+    fs, p = _fs_status(spark, f"{folder}/{DONE}")
+    fs.create(p, True).close()
+
+
 def partitioned_schema(name: str) -> T.StructType:
     return T.StructType(list(TABLE_SCHEMAS[name].fields) + [T.StructField(DATE_PARTITION, T.DateType())])
 
@@ -172,7 +178,7 @@ def finish_rewrites(spark: SparkSession, root: str, name: str) -> int:
         staging = found.getPath().toString()
         if table_exists(spark, f"{staging}/{READY}") and not table_exists(spark, f"{staging}/{DONE}"):
             _put_dates(spark, staging, name, path)
-            fs.create(_fs_status(spark, f"{staging}/{DONE}")[1], False).close()
+            mark_done(spark, staging)
             n += 1
     return n
 
