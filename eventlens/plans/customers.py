@@ -7,11 +7,16 @@ events is reduced per category, session and product before its parts meet.
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.money import revenue
+from eventlens.llm.rows import cut, spread
 from eventlens.operators.quantiles import exact_quantiles
 from eventlens.operators.rollups import purchases
 from eventlens.schema import REVENUE
@@ -24,6 +29,9 @@ RATINGS = {
     "value": ("CAST(revenue * 100 AS BIGINT)", 10_000),
 }
 
+#: Likenesses that are added up for one group of customers, about.
+GROUP_WORK = 4_000_000
+
 
 def _rating(figure: str, cuts: list[int]) -> Column:
     """1 to 5: one more for each cut that the figure exceeds; null without orders."""
@@ -78,12 +86,47 @@ def recommend_products(spark: SparkSession, root: str, top: int = 10) -> DataFra
             .groupBy("product_id", "other_id").agg(F.count("*").alias("both"))
             .join(buyers, "product_id").join(buyers.toDF("other_id", "other_buyers"), "other_id")
             .select("product_id", "other_id", (F.col("both") / F.sqrt(F.col("buyers") * F.col("other_buyers"))).alias("likeness")))
-    alike = both.union(both.select("other_id", "product_id", "likeness"))
-    scores = (owned.join(alike, "product_id").groupBy("customer_id", F.col("other_id").alias("product_id"))
-              .agg(F.sum("likeness").alias("score")).join(owned, ["customer_id", "product_id"], "left_anti"))
-    best = Window.partitionBy("customer_id").orderBy(F.round("score", 9).desc(), "product_id")
-    return (scores.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= top)
-            .select("customer_id", "rank", "product_id", "score"))
+    alike = cut(both.union(both.select("other_id", "product_id", "likeness")))
+    listed = alike.groupBy("product_id").agg(F.count("*").alias("listed"))
+    work = owned.join(listed, "product_id").agg(F.coalesce(F.sum("listed"), F.lit(0))).first()[0]
+    group = F.pmod(F.xxhash64("customer_id"), F.lit(1 + work // GROUP_WORK)).alias("group")
+    grouped = owned.filter("product_id IS NOT NULL").select(group, "customer_id", "product_id")
+    # A likeness is sent once to each group of customers with the product, not once to each customer.
+    sent = grouped.select("group", "product_id").distinct().join(alike, "product_id").select(
+        "group", "product_id", "other_id", "likeness").toDF("part", "owned_id", "other_id", "likeness")
+    return grouped.groupBy("group").cogroup(sent.groupBy("part")).applyInArrow(
+        partial(_best, top=top), "customer_id string, rank int, product_id string, score double")
+
+
+def _best(owned: pa.Table, alike: pa.Table, top: int) -> pa.Table:
+    """The `top` products of each customer of a group, from what they own and what is alike to that."""
+    names = pc.unique(pa.chunked_array([*owned["product_id"].chunks, *alike["other_id"].chunks], pa.string()))
+    names = names.take(pc.sort_indices(names))  # codes order like the names
+    code = lambda column: pc.index_in(column, names).to_numpy().astype(np.int64)
+    customers = owned["customer_id"].combine_chunks().dictionary_encode("encode")
+    who, what = customers.indices.to_numpy(), code(owned["product_id"])
+    order = np.argsort(who, kind="stable")
+    who, what = who[order], what[order]
+    source, other, likeness = code(alike["owned_id"]), code(alike["other_id"]), alike["likeness"].to_numpy()
+    order = np.lexsort((other, source))
+    other, likeness = other[order], likeness[order]
+    lengths = np.bincount(source, minlength=len(names))
+    starts = np.cumsum(lengths) - lengths
+    rows = []
+    ends = np.flatnonzero(np.diff(who, append=-1)) + 1
+    for start, end in zip(np.r_[0, ends[:-1]], ends):
+        own = what[start:end]
+        at = spread(own, starts, lengths, np.arange(len(other)))
+        found, place = np.unique(other[at], return_inverse=True)
+        score = np.bincount(place, likeness[at], len(found))
+        named = customers.dictionary[who[start]].is_valid  # sales without a customer aren't one customer's
+        new = ~np.isin(found, own if named else own[:0])
+        found, score = found[new], score[new]
+        best = np.lexsort((found, -np.round(score, 9)))[:top]
+        rows.append((np.full(len(best), who[start]), np.arange(1, len(best) + 1), found[best], score[best]))
+    who, rank, found, score = (np.concatenate(x) for x in zip(*rows)) if rows else (np.zeros(0, np.int64),) * 4
+    return pa.table([customers.dictionary.take(pa.array(who)), pa.array(rank.astype(np.int32)), names.take(pa.array(found)),
+                     pa.array(score.astype(float))], ["customer_id", "rank", "product_id", "score"])
 
 
 # Reference SQL (DuckDB, tables registered as views under their names), used by the tests to check the jobs above.

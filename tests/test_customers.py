@@ -38,6 +38,11 @@ def test_recommends_what_like_buyers_bought(spark):
     assert (row.customer_id, row["rank"], row.product_id, round(row.score, 6)) == ("C-b", 1, "p2", round(0.5**0.5, 6))
 
 
+def test_recommendations_are_the_same_for_any_number_of_groups(spark, sf001, monkeypatch):
+    monkeypatch.setattr(customers, "GROUP_WORK", 300)
+    assert_same(customers.recommend_products(spark, sf001), duck(sf001), customers.RECOMMEND_PRODUCTS_SQL)
+
+
 def test_empty_log(spark):
     root = fresh_dir()
     spark.createDataFrame([], S.EVENT_LOG).write.parquet(f"{root}/event_log.parquet")
