@@ -57,6 +57,16 @@ def test_erasure_finds_ids_in_unreadable_messages_too(spark):
     assert [r.deleted_rows for r in upkeep.erase_customer_data(spark, root).collect()] == [0, 0]
 
 
+def test_erasure_parses_only_messages_that_may_name_a_customer(spark):
+    escaped = _changed("a", customer_id="CUST-1000").replace(b"CUST-", b"CUST\\u002d")
+    sent = records_df(spark, [escaped, _changed("b", customer_id="CUST-1000"), _changed("c", customer_id=1000)])
+    text = F.col("value").cast("string")
+    assert [sent.filter(upkeep._may_name(text, ids)).count() for ids in (["CUST-1000"], ["1000"], [])] == [2, 3, 1]
+    root = _store(spark, [bytes(r.value) for r in sent.collect()])
+    assert upkeep.erase_customer_data(spark, root).collect()[1][:] == ("event_records", 2, 1)
+    assert upkeep.erase_customer_data(spark, root, "1000").collect()[1][:] == ("event_records", 1, 0)
+
+
 def test_recovery_takes_numbers_written_otherwise(spark):
     good = [_changed("a", price="12.50"), _changed("b", quantity=2.0), _changed("c", quantity="3", price="-1")]
     bad = [_changed("d", price="NaN"), _changed("e", quantity=2.5), _changed("f", price="1e3"), _changed("g", quantity="3\n")]
