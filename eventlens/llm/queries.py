@@ -54,7 +54,7 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """How likely each document is under a suffix tree learned from six sevenths of them."""
     docs = documents(spark, root)
     texts = docs.filter(~fold(7, 2)).select("text")
-    counts = cut(language_model.word_counts(texts))
+    counts = cut(language_model.word_counts(texts).select("key", "n"))
     tree = language_model.learn(texts, counts)
     return language_model.score(docs, tree).select(
         "doc_id", fold(7, 2).alias("held_out"), "n_tokens", "n_known", F.lit(tree.total).cast("long").alias("train_tokens"),

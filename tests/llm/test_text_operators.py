@@ -8,6 +8,7 @@ from html import escape
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -150,6 +151,19 @@ def test_suffix_tree_lists_every_repeated_sequence(spark):
     assert sizes[1] > 1.3 * sizes[0]
 
 
+def test_packed_sequences_take_few_bytes_and_few_others_pass_their_marks():
+    rng = np.random.default_rng(4)
+    keys, n = np.sort(rng.integers(0, 2**64, 40_000, np.uint64)), rng.integers(1, 9, 40_000)
+    packed = language_model._deal(keys, 3, {"key": keys, "n": n})
+    assert (language_model._packed(packed["key"], np.uint64) == keys).all() and (language_model._packed(packed["n"], np.int64) == n).all()
+    assert sum(len(pa.compress(x, "lz4", asbytes=True)) for x in packed["key"].to_pylist()) < 0.9 * keys.nbytes
+    size = 12  # about 10 keys share a slot
+    slots = language_model._slots(keys, size)
+    marks = language_model._gathered(type("Rows", (), {"toArrow": lambda self: slots})(), size)
+    others = rng.integers(0, 2**64, 100_000, np.uint64)
+    assert language_model._marked(marks, keys).all() and language_model._marked(marks, others).mean() < 0.1
+
+
 def test_repeated_passage_is_learned_however_large_the_corpus(spark):
     passage = spark.createDataFrame([(i, "eight bold cats drew fine green hats in june") for i in range(8)], "doc_id long, text string")
     for n in (10, 1200):
